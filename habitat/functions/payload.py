@@ -5,14 +5,21 @@ schema, a variant keeps the JSON type of every value, so the decoders can tell
 ``1`` from ``"1"`` and ``1.0`` and apply the record rules exactly.  Bare
 ``NaN`` and ``Infinity`` tokens, which producers emit but strict JSON lacks,
 are quoted with a marker before parsing and read back as numbers.
+
+Field readers return SQL expression text over the parsed column, so a decoder
+with dozens of typed columns is planned with one call per output column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitat.functions.text import strip_unicode
+from habitat.functions.text import sql_literal, strip_unicode_sql
 
 # A JSON string token, a run of text without quotes, or a lone quote.  Joining
 # the tokens gives back the text exactly, so only tokens outside strings change.
@@ -20,8 +27,7 @@ _TOKEN = r'"(?:[^"\\]|\\.)*"|[^"]+|"'
 _NON_FINITE = r"-?\b(?:NaN|Infinity)\b"
 # Non-finite numbers become JSON strings starting with U+0000, which no
 # producer can send unescaped inside a real string.
-_MARK = "\u0000"
-_NON_FINITE_TEXT = (f"{_MARK}NaN", f"{_MARK}Infinity", f"{_MARK}-Infinity")
+_NON_FINITE_SQL = ("'\\u0000NaN'", "'\\u0000Infinity'", "'\\u0000-Infinity'")
 
 INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -32,6 +38,8 @@ NUMERIC_TEXT = r"(?i)^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|
 # Integer text: an optional sign and decimal digits only.
 SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 
+_KEY = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
 
 def payload_text(value: Column) -> Column:
     """Message value as text; null when the bytes are not valid UTF-8."""
@@ -52,8 +60,7 @@ def _quote_non_finite(text: Column) -> Column:
 def parse_payload(text: Column) -> Column:
     """VARIANT of the payload text, or null when it is not JSON.
 
-    The quoting pass runs only for text that strict parsing rejects.
-    """
+    The quoting pass runs only for text that strict parsing rejects."""
     return F.coalesce(F.try_parse_json(text), F.try_parse_json(_quote_non_finite(text)))
 
 
@@ -62,123 +69,116 @@ def is_object(text: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
 
 
-def _path(key: str) -> str:
-    escaped = key.replace("'", "\\'")
-    return f"$['{escaped}']"
-
+def text_to_double_sql(text: str) -> str:
+    """SQL: numeric text (see NUMERIC_TEXT) as double, nan and inf spellings
+    included; null for any other text."""
+    t = f"lower({strip_unicode_sql(text)})"
+    return (
+        f"CASE WHEN NOT rlike({t}, {sql_literal(NUMERIC_TEXT)}) THEN CAST(NULL AS DOUBLE) "
+        f"WHEN rlike({t}, '^[+-]?nan$') THEN double('NaN') "
+        f"WHEN rlike({t}, '^[+]?inf(inity)?$') THEN double('Infinity') "
+        f"WHEN rlike({t}, '^-inf(inity)?$') THEN double('-Infinity') "
+        f"ELSE try_cast({t} AS DOUBLE) END"
+    )
 
-class Field:
-    """One key of a parsed payload, with its JSON kind and typed readings."""
 
-    def __init__(self, parsed: Column, key: str):
-        self.key = key
-        self.raw = F.variant_get(parsed, _path(key))
-        # SQL null when absent, 'VOID' for JSON null, else the value's type.
-        self.kind = F.schema_of_variant(self.raw)
+def text_to_int_sql(text: str) -> str:
+    """SQL: integer text (sign and digits, surrounding white space allowed) as
+    int; null for anything else or a value outside 32 bits."""
+    t = strip_unicode_sql(text)
+    return f"CASE WHEN rlike({t}, {sql_literal(SIGNED_DIGITS)}) THEN try_cast({t} AS INT) END"
+
+
+def expand_fields(df: DataFrame, parsed: str, keys: Sequence[str]) -> DataFrame:
+    """Read every key of the parsed payload once, in three narrow projections.
+
+    Adds, per key: ``_r_`` the value as a variant (null when absent), ``_k_``
+    its JSON kind ('VOID' for JSON null), ``_s_`` its text, ``_nf_`` whether it
+    is a non-finite number token, ``_num_`` its value when it is a JSON number,
+    ``_str_`` its value when it is a JSON string and ``_int_`` its value when
+    it is an integer literal.  Later expressions only reference these columns,
+    which keeps generated code small."""
+    for key in keys:
+        if not _KEY.match(key):
+            raise ValueError(f"unsupported payload key: {key!r}")
+    nf_list = ", ".join(_NON_FINITE_SQL)
+    ints = ", ".join(repr(k) for k in INT_KINDS)
+    step1 = df.select("*", *[F.expr(f"variant_get({parsed}, '$.{k}')").alias(f"_r_{k}")
+                             for k in keys])
+    step2 = step1.select("*", *[
+        c for k in keys for c in (
+            F.expr(f"schema_of_variant(_r_{k})").alias(f"_k_{k}"),
+            F.expr(f"try_variant_get(_r_{k}, '$', 'string')").alias(f"_s_{k}"),
+        )
+    ])
+    step3 = step2.select("*", *[
+        c for k in keys for c in (
+            F.expr(f"coalesce(_k_{k} = 'STRING' AND _s_{k} IN ({nf_list}), false)").alias(f"_nf_{k}"),
+            F.expr(
+                f"CASE WHEN _k_{k} = 'STRING' THEN CASE _s_{k} "
+                f"WHEN {_NON_FINITE_SQL[0]} THEN double('NaN') "
+                f"WHEN {_NON_FINITE_SQL[1]} THEN double('Infinity') "
+                f"WHEN {_NON_FINITE_SQL[2]} THEN double('-Infinity') END "
+                f"WHEN _k_{k} IN ({ints}, 'DOUBLE', 'FLOAT') OR startswith(_k_{k}, 'DECIMAL') "
+                f"THEN try_variant_get(_r_{k}, '$', 'double') END").alias(f"_num_{k}"),
+            F.expr(f"CASE WHEN _k_{k} = 'STRING' AND _s_{k} NOT IN ({nf_list}) THEN _s_{k} END"
+                   ).alias(f"_str_{k}"),
+            F.expr(f"CASE WHEN _k_{k} IN ({ints}) THEN try_variant_get(_r_{k}, '$', 'bigint') END"
+                   ).alias(f"_int_{k}"),
+        )
+    ])
+    return step3
 
-    @property
-    def present(self) -> Column:
-        return self.raw.isNotNull()
 
-    @property
-    def is_null(self) -> Column:
-        return self.kind == "VOID"
+def drop_fields(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.drop(*[f"_{p}_{k}" for k in keys for p in ("r", "k", "s", "nf", "num", "str", "int")])
 
-    @property
-    def missing(self) -> Column:
-        """Absent or JSON null."""
-        return self.raw.isNull() | (self.kind == "VOID")
 
-    @property
-    def text(self) -> Column:
-        return F.try_variant_get(self.raw, "$", "string")
+class Field:
+    """SQL text reading one key of a payload expanded by :func:`expand_fields`."""
 
-    @property
-    def is_non_finite(self) -> Column:
-        return (self.kind == "STRING") & self.text.isin(*_NON_FINITE_TEXT)
+    def __init__(self, key: str):
+        self.key = key
 
     @property
-    def is_string(self) -> Column:
-        return (self.kind == "STRING") & ~self.text.isin(*_NON_FINITE_TEXT)
+    def present(self) -> str:
+        return f"(_r_{self.key} IS NOT NULL)"
 
     @property
-    def is_int_literal(self) -> Column:
-        return self.kind.isin(*INT_KINDS)
+    def missing(self) -> str:
+        """Absent or JSON null."""
+        return f"(_r_{self.key} IS NULL OR _k_{self.key} = 'VOID')"
 
     @property
-    def is_number(self) -> Column:
-        return (
-            self.kind.isin(*INT_KINDS)
-            | self.kind.startswith("DECIMAL")
-            | (self.kind == "DOUBLE")
-            | (self.kind == "FLOAT")
-            | self.is_non_finite
-        )
+    def is_string(self) -> str:
+        return f"(_str_{self.key} IS NOT NULL)"
 
-    def number(self) -> Column:
+    def number(self) -> str:
         """Value of a JSON number as double (non-finite tokens included), else null."""
-        non_finite = (
-            F.when(self.text == _NON_FINITE_TEXT[0], F.lit(float("nan")))
-            .when(self.text == _NON_FINITE_TEXT[1], F.lit(float("inf")))
-            .otherwise(F.lit(float("-inf")))
-        )
-        finite = F.try_variant_get(self.raw, "$", "double")
-        return F.when(self.is_non_finite, non_finite).when(self.is_number, finite)
+        return f"_num_{self.key}"
 
-    def string(self) -> Column:
+    def string(self) -> str:
         """Value of a JSON string, else null."""
-        return F.when(self.is_string, self.text)
+        return f"_str_{self.key}"
 
-    def int32_literal(self) -> Column:
+    def int32_literal(self) -> str:
         """Value of a JSON integer literal that fits 32 bits, else null."""
-        big = F.try_variant_get(self.raw, "$", "bigint")
-        return F.when(
-            self.is_int_literal & big.between(INT32_MIN, INT32_MAX), big.cast("int")
-        )
+        k = self.key
+        return f"CASE WHEN _int_{k} BETWEEN {INT32_MIN} AND {INT32_MAX} THEN CAST(_int_{k} AS INT) END"
 
-    def lenient_int(self) -> tuple[Column, Column]:
-        """(accepted, value) for an integer field that also takes whole-valued
-        numbers and signed-digit strings, as record validation allows."""
-        num = self.number()
-        whole = (
-            self.is_number & ~self.is_non_finite & (num == F.floor(num))
-            & num.between(INT32_MIN, INT32_MAX)
-        )
-        digits = self.is_string & self.text.rlike(SIGNED_DIGITS)
-        digits_value = self.text.try_cast("bigint")
+    def lenient_int(self) -> str:
+        """Value of an integer field that also takes whole-valued numbers and
+        signed-digit strings, as record validation allows; null if rejected."""
+        k = self.key
         value = (
-            F.when(self.is_int_literal, F.try_variant_get(self.raw, "$", "bigint"))
-            .when(whole, num.cast("bigint"))
-            .when(digits, digits_value)
-        )
-        ok = value.isNotNull() & value.between(INT32_MIN, INT32_MAX)
-        return ok, F.when(ok, value.cast("int"))
-
-    def lenient_double(self) -> tuple[Column, Column]:
-        """(accepted, value) for a float field that also takes numeric strings."""
-        numeric_text = self.is_string & strip_unicode(self.text).rlike(NUMERIC_TEXT)
-        value = F.when(self.is_number, self.number()).when(
-            numeric_text, text_to_double(self.text)
+            f"CASE WHEN _int_{k} IS NOT NULL THEN _int_{k} "
+            f"WHEN _num_{k} IS NOT NULL AND NOT _nf_{k} AND _num_{k} = floor(_num_{k}) "
+            f"AND _num_{k} BETWEEN {INT32_MIN} AND {INT32_MAX} THEN CAST(_num_{k} AS BIGINT) "
+            f"WHEN rlike(_str_{k}, {sql_literal(SIGNED_DIGITS)}) THEN try_cast(_str_{k} AS BIGINT) END"
         )
-        ok = self.is_number | numeric_text
-        return ok, F.when(ok, value)
-
-
-def text_to_double(text: Column) -> Column:
-    """Numeric text (see NUMERIC_TEXT) as double, nan and inf spellings
-    included; null for any other text."""
-    t = F.lower(strip_unicode(text))
-    return (
-        F.when(~t.rlike(NUMERIC_TEXT), F.lit(None).cast("double"))
-        .when(t.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(t.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(t.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-        .otherwise(t.try_cast("double"))
-    )
-
+        return f"CAST(CASE WHEN ({value}) BETWEEN {INT32_MIN} AND {INT32_MAX} THEN ({value}) END AS INT)"
 
-def text_to_int(text: Column) -> Column:
-    """Integer text (sign and digits, surrounding white space allowed) as int;
-    null for anything else or a value outside 32 bits."""
-    t = strip_unicode(text)
-    return F.when(t.rlike(SIGNED_DIGITS), t.try_cast("int"))
+    def lenient_double(self) -> str:
+        """Value of a float field that also takes numeric strings; null if rejected."""
+        k = self.key
+        return f"coalesce(_num_{k}, {text_to_double_sql(f'_str_{k}')})"

@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitat.functions.payload import Field, is_object, parse_payload, payload_text, text_to_double, text_to_int
+from habitat.functions.payload import (
+    Field,
+    drop_fields,
+    expand_fields,
+    is_object,
+    parse_payload,
+    payload_text,
+    text_to_double_sql,
+    text_to_int_sql,
+)
 from habitat.functions.text import strip_unicode
 from habitat.schemas import (
     FLOAT_FIELDS,
@@ -36,60 +45,74 @@ def _parsed(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _e(sql: str, name: str) -> Column:
+    return F.expr(sql).alias(name)
+
+
+def bind_columns(df: DataFrame) -> DataFrame:
+    """Evaluate every column of ``df`` once per row.
+
+    The decoders build deep expressions whose parts are reused many times.
+    Without this step, a later filter on a decoded column is pushed below the
+    projections with those parts inlined at every use, multiplying the work.
+    A one-element ``inline`` is a generator that filters cannot cross, so each
+    value is computed once and the filter applies to the result."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def decode_messages(envelopes: DataFrame) -> DataFrame:
     """Decode every payload into the current record layout.
 
     Values are taken only from the JSON type each column admits; payloads that
     are not JSON objects decode to a row of nulls, so no message is lost.
     """
-    p = _parsed(envelopes)
-    v, obj = F.col("_v"), F.col("_obj")
+    keys = PLANET_FIELDS + ("timestamp_reception", "source")
+    p = expand_fields(_parsed(envelopes), "_v", keys)
     cols: list[Column] = [F.col(c) for c in ENVELOPE_KEYS]
     cols.append(F.col("timestamp").alias("kafka_timestamp"))
-    for name in PLANET_FIELDS + ("timestamp_reception", "source"):
-        f = Field(v, name)
+    for name in keys:
+        f = Field(name)
         if name in INT_FIELDS:
             value = f.int32_literal()
         elif name in FLOAT_FIELDS:
             value = f.number()
         else:
             value = f.string()
-        cols.append(F.when(obj, value).alias(name))
-    return p.select(cols)
+        cols.append(_e(f"CASE WHEN _obj THEN {value} END", name))
+    return bind_columns(p.select(cols))
 
 
 def decode_legacy_messages(envelopes: DataFrame) -> DataFrame:
     """Decode payloads in the legacy discovery layout (objects with a ``nom`` key)."""
-    p = _parsed(envelopes)
-    v = F.col("_v")
-    p = p.where(F.col("_obj") & Field(v, "nom").present)
+    p = _parsed(envelopes).where(F.col("_obj") & F.expr("variant_get(_v, '$.nom') IS NOT NULL"))
+    p = expand_fields(p, "_v", LEGACY_FIELDS)
     cols: list[Column] = [F.col(c) for c in ENVELOPE_KEYS]
     cols.append(F.col("timestamp").alias("kafka_timestamp"))
     for name in LEGACY_FIELDS:
-        f = Field(v, name)
+        f = Field(name)
         if name in LEGACY_DOUBLE_FIELDS:
             value = f.number()
         elif name in LEGACY_INT_FIELDS:
             value = f.int32_literal()
         else:
             value = f.string()
-        cols.append(value.alias(name))
-    return p.select(cols)
+        cols.append(_e(value, name))
+    return bind_columns(p.select(cols))
+
+
+def _recognised(envelopes: DataFrame) -> DataFrame:
+    return _parsed(envelopes).where(F.col("_obj") & F.expr("variant_get(_v, '$.Name') IS NOT NULL"))
 
 
 def recognised_messages(envelopes: DataFrame) -> DataFrame:
     """Messages a monitor recognises as planet records: JSON objects with a
     ``Name`` key (any value, null included).  The payload text is kept as is."""
-    p = _parsed(envelopes)
-    return p.where(F.col("_obj") & Field(F.col("_v"), "Name").present).select(
-        *ENVELOPE_KEYS, F.col("_text").alias("payload")
-    )
+    return _recognised(envelopes).select(*ENVELOPE_KEYS, F.col("_text").alias("payload"))
 
 
 def recognised_records(envelopes: DataFrame) -> DataFrame:
     """Recognised messages decoded into the current record layout."""
-    p = _parsed(envelopes).where(F.col("_obj") & Field(F.col("_v"), "Name").present)
-    return decode_messages(p.drop("_text", "_v", "_obj"))
+    return decode_messages(_recognised(envelopes).drop("_text", "_v", "_obj"))
 
 
 def range_reasons(values: dict[str, Column], name: Column | None = None) -> list[Column]:
@@ -130,34 +153,35 @@ def inspect_messages(envelopes: DataFrame) -> DataFrame:
     distinct) and the nine fields coerced as validation allows (null where the
     field was rejected), plus the payload's ``timestamp_reception`` text.
     """
-    p = _parsed(envelopes)
-    v, obj = F.col("_v"), F.col("_obj")
+    keys = PLANET_FIELDS + ("timestamp_reception",)
+    p = expand_fields(_parsed(envelopes), "_v", keys)
+    name = Field("Name")
+    typed = p.select(
+        *ENVELOPE_KEYS, "timestamp", "_obj",
+        _e(name.string(), "Name"),
+        _e(f"{name.missing}", "_m_Name"),
+        _e(f"NOT {name.missing} AND NOT {name.is_string}", "_t_Name"),
+        *[_e(Field(f).lenient_int() if f in INT_FIELDS else Field(f).lenient_double(), f)
+          for f in PLANET_FIELDS[1:]],
+        *[_e(Field(f).missing, f"_m_{f}") for f in PLANET_FIELDS[1:]],
+        _e(Field("timestamp_reception").string(), "timestamp_reception"),
+    )
     reasons: list[Column] = []
-    values: dict[str, Column] = {}
-
-    name = Field(v, "Name")
-    name_text = name.string()
-    reasons.append(F.when(name.missing, F.lit("missing:Name")))
-    reasons.append(F.when(~name.missing & ~name.is_string, F.lit("type:Name")))
-    for fname in PLANET_FIELDS[1:]:
-        f = Field(v, fname)
-        ok, value = f.lenient_int() if fname in INT_FIELDS else f.lenient_double()
-        reasons.append(F.when(f.missing, F.lit(f"missing:{fname}")))
-        reasons.append(F.when(~f.missing & ~ok, F.lit(f"type:{fname}")))
-        values[fname] = value
-    reasons += range_reasons(values, name_text)
-
-    all_reasons = F.when(obj, _reason_array(reasons)).otherwise(F.array(F.lit(MALFORMED)))
-    stamp = Field(v, "timestamp_reception").string()
-    out = p.select(
+    for f in PLANET_FIELDS:
+        reasons.append(F.when(F.col(f"_m_{f}"), F.lit(f"missing:{f}")))
+        wrong = F.col("_t_Name") if f == "Name" else (~F.col(f"_m_{f}") & F.col(f).isNull())
+        reasons.append(F.when(wrong, F.lit(f"type:{f}")))
+    reasons += range_reasons({f: F.col(f) for f in PLANET_FIELDS[1:]}, F.col("Name"))
+    all_reasons = F.when(F.col("_obj"), _reason_array(reasons)).otherwise(
+        F.array(F.lit(MALFORMED)))
+    out = typed.select(
         *ENVELOPE_KEYS,
         F.col("timestamp").alias("kafka_timestamp"),
         all_reasons.alias("reasons"),
-        F.when(obj, name_text).alias("Name"),
-        *[F.when(obj, values[f]).alias(f) for f in PLANET_FIELDS[1:]],
-        F.when(obj, stamp).alias("timestamp_reception"),
+        *[F.when(F.col("_obj"), F.col(f)).alias(f) for f in PLANET_FIELDS],
+        F.when(F.col("_obj"), F.col("timestamp_reception")).alias("timestamp_reception"),
     )
-    return out.withColumn("accepted", F.size("reasons") == 0)
+    return bind_columns(out.withColumn("accepted", F.size("reasons") == 0))
 
 
 def validate_records(envelopes: DataFrame) -> DataFrame:
@@ -258,16 +282,13 @@ def csv_typed_read(lines: DataFrame) -> DataFrame:
     ``cast_ok``; ranges are checked later.
     """
     casts = {
-        f: (text_to_int(F.col(f)) if f in INT_FIELDS else text_to_double(F.col(f)))
+        f: F.expr(text_to_int_sql(f"`{f}`") if f in INT_FIELDS else text_to_double_sql(f"`{f}`"))
         for f in PLANET_FIELDS[1:]
     }
-    ok = F.col("Name").isNotNull()
-    for c in casts.values():
-        ok = ok & c.isNotNull()
     keys = [c for c in ("file_name", "line_no") if c in lines.columns]
-    return lines.select(
-        *keys, "Name", *[casts[f].alias(f) for f in PLANET_FIELDS[1:]], ok.alias("cast_ok")
-    )
+    typed = lines.select(*keys, "Name", *[casts[f].alias(f) for f in PLANET_FIELDS[1:]])
+    ok = " AND ".join(f"`{f}` IS NOT NULL" for f in PLANET_FIELDS)
+    return typed.withColumn("cast_ok", F.expr(ok))
 
 
 def csv_verdicts(lines: DataFrame) -> DataFrame:
@@ -278,9 +299,9 @@ def csv_verdicts(lines: DataFrame) -> DataFrame:
     ]
     rules = range_reasons({f: F.col(f) for f in PLANET_FIELDS[1:]}, F.col("Name"))
     reasons = _reason_array(cast_reasons + rules)
-    return typed.withColumn("reasons", reasons).withColumn(
+    return bind_columns(typed.withColumn("reasons", reasons).withColumn(
         "accepted", F.size("reasons") == 0
-    )
+    ))
 
 
 def ingest_counts(lines: DataFrame) -> DataFrame:
