@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -39,17 +40,22 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut long lineages and keep streaming state there, so it must be a
-    folder every executor can reach (HDFS, object storage or a shared mount).
+    Jobs cut long lineages and keep streaming state there, so on a cluster it
+    must be a folder every executor can reach (HDFS, object storage or a
+    shared mount) and it is never invented.  Only a local-mode session without
+    the setting gets a fresh temporary folder, since there the driver machine
+    is the whole cluster.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    spark.sparkContext.setCheckpointDir(value)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        value = tempfile.mkdtemp(prefix="habitat-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
