@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from habitat.functions.rules import FEATURE_FLAGS
-from habitat.operators import filters, profiles, ranking, scoring, statistics, summaries
+from habitat.operators import clustering, filters, profiles, ranking, scoring, statistics, summaries
+from habitat.sinks import runs
 from habitat.sources.tables import latest_run_rows, read_table
 
 MEASURE_COLS = ("Name", "Num_Moons", "Minerals", "Gravity", "Sunlight_Hours", "Temperature",
@@ -168,3 +169,22 @@ def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def analytics_summary(spark: SparkSession, folder: str) -> DataFrame:
     rows = latest_run_rows(spark, folder)
     return summaries.analytics_summary(rows, statistics.iqr_outliers(rows, statistics.iqr_bounds(rows)))
+
+
+def kmeans_select_k(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.select_k(latest_run_rows(spark, folder)).scores
+
+
+def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
+    assigned = clustering.assign(clustering.select_k(latest_run_rows(spark, folder)))
+    return assigned.select("Name", "Minerals", "Gravity", "Temperature", "Water_Presence",
+                           "Colonisable", "cluster")
+
+
+def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_profile(clustering.assign(clustering.select_k(latest_run_rows(spark, folder))))
+
+
+def run_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.run_inventory(read_table(spark, folder, "snapshot_planets"),
+                              read_table(spark, folder, "run_manifest"))

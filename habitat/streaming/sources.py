@@ -1,0 +1,39 @@
+"""Streaming sources of message envelopes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from habitat.schemas import ENVELOPE_SCHEMA
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
+                 starting_offsets: str = "earliest", fail_on_data_loss: bool = False) -> DataFrame:
+    """Unbounded read of one or more topics (comma-separated) from Kafka."""
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topics)
+            .option("startingOffsets", starting_offsets)
+            .option("failOnDataLoss", str(fail_on_data_loss).lower())
+            .load())
+
+
+def kafka_batch(spark: SparkSession, bootstrap_servers: str, topics: str) -> DataFrame:
+    """Bounded read of topics from the earliest to the latest offsets."""
+    return (spark.read.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topics)
+            .option("startingOffsets", "earliest")
+            .option("endingOffsets", "latest")
+            .load())
+
+
+def envelope_file_stream(spark: SparkSession, folder: str, name: str = "planet_messages",
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet topic dump ``<folder>/<name>.parquet`` (and any file
+    of that name added later) with the envelope schema declared up front."""
+    reader = (spark.readStream.schema(ENVELOPE_SCHEMA)
+              .option("pathGlobFilter", f"{name}.parquet"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
