@@ -65,8 +65,11 @@ def parse_payload(text: Column) -> Column:
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when the payload parsed and its top level is a JSON object."""
-    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
+    """True when the payload parsed and its top level is a JSON object.
+
+    The variant parser stops after the first complete value, so the text must
+    also end with the object's closing brace (trailing text is malformed)."""
+    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
 
 
 def text_to_double_sql(text: str) -> str:
