@@ -92,49 +92,76 @@ def text_to_int_sql(text: str) -> str:
     return f"CASE WHEN rlike({t}, {sql_literal(SIGNED_DIGITS)}) THEN try_cast({t} AS INT) END"
 
 
-def expand_fields(df: DataFrame, parsed: str, keys: Sequence[str]) -> DataFrame:
-    """Read every key of the parsed payload once, in three narrow projections.
+def expand_fields(df: DataFrame, parsed: str, text: str, types: dict[str, str]) -> DataFrame:
+    """Read every key of the payload once, in narrow projections.
+
+    ``types`` maps each key to the type its values normally have ('string',
+    'int' or 'double').  Values come from one typed ``from_json`` pass over the
+    text (Spark's JSON reader, which also reads bare NaN / Infinity tokens);
+    the variant supplies each key's JSON kind, so a value is only taken from
+    the JSON type its column admits.  The variant value itself is read only for
+    the rare keys whose kind differs from the expected one.
 
     Adds, per key: ``_r_`` the value as a variant (null when absent), ``_k_``
-    its JSON kind ('VOID' for JSON null), ``_s_`` its text, ``_nf_`` whether it
-    is a non-finite number token, ``_num_`` its value when it is a JSON number,
-    ``_str_`` its value when it is a JSON string and ``_int_`` its value when
-    it is an integer literal.  Later expressions only reference these columns,
-    which keeps generated code small."""
-    for key in keys:
+    its JSON kind ('VOID' for JSON null), ``_nf_`` whether it is a bare
+    non-finite number token, ``_num_`` its value when it is a JSON number,
+    ``_str_`` its value when it is a JSON string and ``_int_`` its value when it
+    is an integer literal that fits 32 bits."""
+    for key in types:
         if not _KEY.match(key):
             raise ValueError(f"unsupported payload key: {key!r}")
+    keys = list(types)
     nf_list = ", ".join(_NON_FINITE_SQL)
     ints = ", ".join(repr(k) for k in INT_KINDS)
-    step1 = df.select("*", *[F.expr(f"variant_get({parsed}, '$.{k}')").alias(f"_r_{k}")
-                             for k in keys])
-    step2 = step1.select("*", *[
-        c for k in keys for c in (
-            F.expr(f"schema_of_variant(_r_{k})").alias(f"_k_{k}"),
-            F.expr(f"try_variant_get(_r_{k}, '$', 'string')").alias(f"_s_{k}"),
-        )
-    ])
-    step3 = step2.select("*", *[
-        c for k in keys for c in (
-            F.expr(f"coalesce(_k_{k} = 'STRING' AND _s_{k} IN ({nf_list}), false)").alias(f"_nf_{k}"),
-            F.expr(
-                f"CASE WHEN _k_{k} = 'STRING' THEN CASE _s_{k} "
-                f"WHEN {_NON_FINITE_SQL[0]} THEN double('NaN') "
-                f"WHEN {_NON_FINITE_SQL[1]} THEN double('Infinity') "
-                f"WHEN {_NON_FINITE_SQL[2]} THEN double('-Infinity') END "
-                f"WHEN _k_{k} IN ({ints}, 'DOUBLE', 'FLOAT') OR startswith(_k_{k}, 'DECIMAL') "
-                f"THEN try_variant_get(_r_{k}, '$', 'double') END").alias(f"_num_{k}"),
-            F.expr(f"CASE WHEN _k_{k} = 'STRING' AND _s_{k} NOT IN ({nf_list}) THEN _s_{k} END"
-                   ).alias(f"_str_{k}"),
-            F.expr(f"CASE WHEN _k_{k} IN ({ints}) THEN try_variant_get(_r_{k}, '$', 'bigint') END"
-                   ).alias(f"_int_{k}"),
-        )
-    ])
-    return step3
+    numeric_kind = "({k} IN ({ints}, 'DOUBLE', 'FLOAT') OR startswith({k}, 'DECIMAL'))"
+    schema = ", ".join(f"`{k}` {t}" for k, t in types.items())
+    step1 = df.select("*", F.expr(f"from_json({text}, '{schema}')").alias("_j"),
+                      *[F.expr(f"variant_get({parsed}, '$.{k}')").alias(f"_r_{k}") for k in keys])
+    step2 = step1.select("*", *[F.expr(f"schema_of_variant(_r_{k})").alias(f"_k_{k}") for k in keys])
+    cols = []
+    for k, t in types.items():
+        kind = f"_k_{k}"
+        is_num = numeric_kind.format(k=kind, ints=ints)
+        # A bare NaN / Infinity token parses as a marked string in the variant.
+        nf = (f"coalesce({kind} = 'STRING' AND variant_get(_r_{k}, '$', 'string') IN ({nf_list}), false)"
+              if t != "string" else
+              f"coalesce({kind} = 'STRING' AND _j.`{k}` IN ('NaN', 'Infinity', '-Infinity') "
+              f"AND variant_get(_r_{k}, '$', 'string') IN ({nf_list}), false)")
+        cols.append(F.expr(nf).alias(f"_nf_{k}"))
+        if t == "string":
+            cols.append(F.expr(f"CAST(NULL AS DOUBLE)").alias(f"_num_{k}"))
+            cols.append(F.expr(f"CASE WHEN {kind} = 'STRING' THEN _j.`{k}` END").alias(f"_str0_{k}"))
+            cols.append(F.expr("CAST(NULL AS INT)").alias(f"_int_{k}"))
+        elif t == "double":
+            cols.append(F.expr(f"CASE WHEN {is_num} OR {kind} = 'STRING' THEN _j.`{k}` END").alias(f"_num0_{k}"))
+            cols.append(F.expr(f"CASE WHEN {kind} = 'STRING' THEN variant_get(_r_{k}, '$', 'string') END")
+                        .alias(f"_str0_{k}"))
+            cols.append(F.expr("CAST(NULL AS INT)").alias(f"_int_{k}"))
+        else:
+            cols.append(F.expr(
+                f"CASE WHEN {kind} = 'STRING' THEN _j.`{k}` "
+                f"WHEN {kind} IN ({ints}) AND _j.`{k}` IS NOT NULL THEN CAST(_j.`{k}` AS DOUBLE) "
+                f"WHEN {is_num} THEN try_variant_get(_r_{k}, '$', 'double') END").alias(f"_num0_{k}"))
+            cols.append(F.expr(f"CASE WHEN {kind} = 'STRING' THEN variant_get(_r_{k}, '$', 'string') END")
+                        .alias(f"_str0_{k}"))
+            cols.append(F.expr(f"CASE WHEN {kind} IN ({ints}) THEN _j.`{k}` END").alias(f"_int_{k}"))
+    step3 = step2.select("*", *cols)
+    finals = []
+    for k, t in types.items():
+        if t != "string":
+            finals.append(F.expr(
+                f"CASE WHEN _nf_{k} THEN _num0_{k} WHEN _k_{k} = 'STRING' THEN CAST(NULL AS DOUBLE) "
+                f"ELSE _num0_{k} END").alias(f"_num_{k}"))
+            if t == "int":
+                pass
+        finals.append(F.expr(f"CASE WHEN NOT _nf_{k} THEN _str0_{k} END").alias(f"_str_{k}"))
+    out = step3.select("*", *finals)
+    return out.drop(*[f"_num0_{k}" for k, t in types.items() if t != "string"],
+                    *[f"_str0_{k}" for k in keys])
 
 
 def drop_fields(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.drop(*[f"_{p}_{k}" for k in keys for p in ("r", "k", "s", "nf", "num", "str", "int")])
+    return df.drop("_j", *[f"_{p}_{k}" for k in keys for p in ("r", "k", "nf", "num", "str", "int")])
 
 
 class Field:

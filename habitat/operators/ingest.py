@@ -32,6 +32,17 @@ from habitat.schemas import (
 )
 
 ENVELOPE_KEYS = ("topic", "partition", "offset")
+# JSON type each payload key normally carries, per layout.
+CURRENT_TYPES = {
+    **{f: ("int" if f in INT_FIELDS else "double" if f in FLOAT_FIELDS else "string")
+       for f in PLANET_FIELDS},
+    "timestamp_reception": "string",
+    "source": "string",
+}
+LEGACY_TYPES = {
+    f: ("double" if f in LEGACY_DOUBLE_FIELDS else "int" if f in LEGACY_INT_FIELDS else "string")
+    for f in LEGACY_FIELDS
+}
 NAME_MAX_CHARS = 100
 MALFORMED = "malformed"
 
@@ -67,7 +78,7 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
     are not JSON objects decode to a row of nulls, so no message is lost.
     """
     keys = PLANET_FIELDS + ("timestamp_reception", "source")
-    p = expand_fields(_parsed(envelopes), "_v", keys)
+    p = expand_fields(_parsed(envelopes), "_v", "_text", CURRENT_TYPES)
     cols: list[Column] = [F.col(c) for c in ENVELOPE_KEYS]
     cols.append(F.col("timestamp").alias("kafka_timestamp"))
     for name in keys:
@@ -85,7 +96,7 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
 def decode_legacy_messages(envelopes: DataFrame) -> DataFrame:
     """Decode payloads in the legacy discovery layout (objects with a ``nom`` key)."""
     p = _parsed(envelopes).where(F.col("_obj") & F.expr("variant_get(_v, '$.nom') IS NOT NULL"))
-    p = expand_fields(p, "_v", LEGACY_FIELDS)
+    p = expand_fields(p, "_v", "_text", LEGACY_TYPES)
     cols: list[Column] = [F.col(c) for c in ENVELOPE_KEYS]
     cols.append(F.col("timestamp").alias("kafka_timestamp"))
     for name in LEGACY_FIELDS:
@@ -153,8 +164,8 @@ def inspect_messages(envelopes: DataFrame) -> DataFrame:
     distinct) and the nine fields coerced as validation allows (null where the
     field was rejected), plus the payload's ``timestamp_reception`` text.
     """
-    keys = PLANET_FIELDS + ("timestamp_reception",)
-    p = expand_fields(_parsed(envelopes), "_v", keys)
+    types = {k: CURRENT_TYPES[k] for k in PLANET_FIELDS + ("timestamp_reception",)}
+    p = expand_fields(_parsed(envelopes), "_v", "_text", types)
     name = Field("Name")
     typed = p.select(
         *ENVELOPE_KEYS, "timestamp", "_obj",
