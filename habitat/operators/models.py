@@ -93,7 +93,8 @@ def _classifier(model: str, **overrides):
         params = {"numTrees": 100, "maxDepth": 10, "seed": SEED, **overrides}
         return RandomForestClassifier(labelCol="label", featuresCol="features", **params)
     if model == "GradientBoosting":
-        params = {"maxIter": 50, "maxDepth": 8, "seed": SEED, **overrides}
+        # Depth-8 boosted trees with single-row leaves overfit; leaves keep ten rows.
+        params = {"maxIter": 50, "maxDepth": 8, "seed": SEED, "minInstancesPerNode": 10, **overrides}
         return GBTClassifier(labelCol="label", featuresCol="features", **params)
     if model == "LogisticRegression":
         params = {"maxIter": 200, "regParam": 0.01, **overrides}

@@ -31,11 +31,23 @@ def _split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, str
     return split.where("split = 'train'"), split.where("split = 'test'"), run_id
 
 
+class _LazyModels(dict):
+    """Fits each classifier the first time it is asked for."""
+
+    def __init__(self, train: DataFrame):
+        super().__init__()
+        self.train = train
+
+    def __missing__(self, name: str) -> PipelineModel:
+        self[name] = M.fit(name, self.train)
+        return self[name]
+
+
 def fitted_models(spark: SparkSession, folder: str) -> tuple[dict[str, PipelineModel], DataFrame]:
     train, test, run_id = _split(spark, folder)
     key = (id(spark), folder, run_id)
     if key not in _FITTED:
-        _FITTED[key] = {name: M.fit(name, train) for name in M.MODEL_NAMES}
+        _FITTED[key] = _LazyModels(train)
     return _FITTED[key], test
 
 
