@@ -201,7 +201,8 @@ def habitability_model_training(rows: DataFrame, candidates: DataFrame, out_root
     importances = [r for n in M.MODEL_NAMES for r in M.feature_importances(fitted[n], n)]
     write_json(spark.createDataFrame(importances, "model string, feature string, importance double, "
                                                   "rank int"), f"{out}/importances_json")
-    _, points = M.cross_validate(training, trees=cv_trees, depths=cv_depths)
+    tuned, points = M.cross_validate(training, trees=cv_trees, depths=cv_depths)
+    tuned.bestModel.write().overwrite().save(f"{out}/tuned_model")
     best_i = max(range(len(points)), key=lambda i: (points[i][2], -i))
     write_parquet(spark.createDataFrame(
         [(t, d, a, i == best_i) for i, (t, d, a) in enumerate(points)],

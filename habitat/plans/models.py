@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from habitat.operators import models as M
 from habitat.operators import summaries
 from habitat.session import job_dir
+from habitat.sinks.files import write_json
 from habitat.sources.tables import latest_complete_run_id, read_table, run_rows
 
 _FITTED: dict[tuple, dict[str, PipelineModel]] = {}
@@ -122,8 +123,11 @@ def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_persistence(spark: SparkSession, folder: str) -> DataFrame:
     name, model = best_model(spark, folder)
-    target = job_dir(spark, "model", folder) + "/selected_model"
+    root = job_dir(spark, "model", folder)
+    target = root + "/selected_model"
     model.write().overwrite().save(target)
+    write_json(classifier_metrics(spark, folder).withColumn("selected", F.col("model") == name),
+               root + "/metrics")
     reloaded = PipelineModel.load(target)
     candidates = read_table(spark, folder, "candidate_planets")
     before = M.predict(model, candidates).select("candidate_id", "prediction", "probability")

@@ -7,10 +7,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from habitat.operators import clustering, statistics
 from habitat.operators.models import split_column
 from habitat.schemas import SURVEY_MEASURES
+from habitat.session import job_dir
+from habitat.sinks.files import write_json
 from habitat.sources.tables import read_table
 
 TARGET_FEATURES = ("masse", "rayon", "distance", "temperature", "eau")
@@ -55,16 +58,25 @@ def raw_feature_forest_model(spark: SparkSession, folder: str):
 
 def raw_feature_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out survey planets labelled HABITABLE or NON HABITABLE with the
-    class-1 probability, from a 100-tree forest on unscaled features."""
+    class-1 probability, from a 100-tree forest on unscaled features.  The
+    test accuracy and the five feature importances are stored as a JSON report."""
     model, test = raw_feature_forest_model(spark, folder)
     p1 = vector_to_array(F.col("probability"))[1]
-    return model.transform(test).select(
+    scored = model.transform(test).select(
         "nom", "habitable",
         F.when(p1 > 0.5, "HABITABLE").otherwise("NON HABITABLE").alias("label"),
         p1.alias("probability_habitable"))
+    out = job_dir(spark, "raw_feature_forest", folder)
+    accuracy = scored.agg(F.avg(((F.col("label") == "HABITABLE") == (F.col("habitable") == 1))
+                                .cast("double")).alias("test_accuracy"))
+    write_json(accuracy, f"{out}/accuracy")
+    importances = [(f, float(v)) for f, v in zip(FOREST_FEATURES, model.featureImportances.toArray())]
+    write_json(spark.createDataFrame(importances, "feature string, importance double"),
+               f"{out}/importances")
+    return scored
 
 
-def survey_report(spark: SparkSession, folder: str) -> DataFrame:
+def survey_report_row(spark: SparkSession, folder: str) -> DataFrame:
     """One-row report: totals, type counts, means, habitable share, three
     correlations, cluster sizes and the number of outlier names."""
     rows = _survey(spark, folder)
@@ -89,3 +101,16 @@ def survey_report(spark: SparkSession, folder: str) -> DataFrame:
         "corr_eau_temperature", "corr_masse_rayon", "corr_habitable_temperature",
         n_clusters.alias("n_clusters"), cluster_sizes.alias("cluster_sizes"),
         anomalies.alias("n_anomalies"))
+
+
+def survey_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The survey report, also stored as JSON."""
+    report = survey_report_row(spark, folder)
+    path = job_dir(spark, "survey_report", folder)
+    write_json(report, path)
+    # JSON object keys are text: read cluster ids back as text, then as ints.
+    fields = [T.StructField(f.name, T.MapType(T.StringType(), T.LongType()))
+              if f.name == "cluster_sizes" else f for f in report.schema.fields]
+    stored = spark.read.schema(T.StructType(fields)).json(path)
+    return stored.withColumn("cluster_sizes",
+                             F.transform_keys("cluster_sizes", lambda k, v: k.cast("int")))
