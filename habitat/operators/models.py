@@ -102,7 +102,7 @@ def _classifier(model: str, **overrides):
     raise ValueError(f"unknown model {model!r}")
 
 
-def pipeline(classifier) -> Pipeline:
+def model_stages(classifier) -> Pipeline:
     """Raw planet fields -> derived features -> assembled -> scaled -> classifier."""
     return Pipeline(stages=[
         SQLTransformer(statement=derived_feature_sql()),
@@ -117,8 +117,8 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 
 def fit(model: str, train: DataFrame, **overrides) -> PipelineModel:
-    """Fit one named classifier pipeline on training rows."""
-    return pipeline(_classifier(model, **overrides)).fit(labelled(train))
+    """Fit one named classifier, with its feature stages, on training rows."""
+    return model_stages(_classifier(model, **overrides)).fit(labelled(train))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def cross_validate(rows: DataFrame, trees: Sequence[int] = (30, 50, 100),
     grid = ParamGridBuilder().addGrid(forest.numTrees, list(trees)).addGrid(
         forest.maxDepth, list(depths)).build()
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    cv = CrossValidator(estimator=pipeline(forest), estimatorParamMaps=grid, evaluator=evaluator,
+    cv = CrossValidator(estimator=model_stages(forest), estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, seed=seed, parallelism=parallelism)
     fitted = cv.fit(labelled(rows))
     by_point = {}

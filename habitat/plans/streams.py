@@ -10,7 +10,7 @@ from habitat.session import job_dir
 from habitat.sinks import runs
 from habitat.sinks.files import write_parquet
 from habitat.streaming import jobs
-from habitat.streaming.sources import envelope_file_stream
+from habitat.sources.messages import envelope_file_stream
 
 
 def _classified_folder(spark: SparkSession, folder: str) -> str:

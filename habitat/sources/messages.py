@@ -1,4 +1,4 @@
-"""Streaming sources of message envelopes."""
+"""Message envelopes: Kafka topics (bounded or streaming) and Parquet topic dumps."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from habitat.operators import ingest, scoring, summaries
 from habitat.operators.windows import window_stats
 from habitat.schemas import ENVELOPE_SCHEMA
 from habitat.streaming import jobs
-from habitat.streaming.sources import envelope_file_stream
+from habitat.sources.messages import envelope_file_stream
 from tests.oracle import normalise
 
 
