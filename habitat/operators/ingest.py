@@ -7,7 +7,7 @@ per partition with no shuffle and serves batch reads and streams alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitat.functions.payload import (
@@ -231,20 +231,18 @@ def rejected_messages(inspected: DataFrame) -> DataFrame:
 
 
 def rejection_reasons(envelopes: DataFrame) -> DataFrame:
-    """Messages per (topic, reason) with the reason's share of the topic's messages."""
+    """Messages per (topic, reason) with the reason's share of the topic's messages.
+
+    One pass: every message contributes an empty marker (counting the topic's
+    messages) plus one entry per reason, so the payloads are decoded once; the
+    share is then taken within each topic's handful of reason rows."""
     verdicts = validate_records(envelopes)
-    per_topic = verdicts.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
-    reasons = (
-        verdicts.where(~F.col("accepted"))
-        .select("topic", F.explode("reasons").alias("reason"))
-        .groupBy("topic", "reason")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
-    # Both sides are already aggregated: one row per topic and per (topic, reason).
-    return reasons.join(per_topic, "topic").select(
-        "topic", "reason", "messages",
-        (F.col("messages") / F.col("_total")).cast("double").alias("share"),
-    )
+    entries = verdicts.select(
+        "topic", F.explode(F.concat(F.array(F.lit("")), F.col("reasons"))).alias("reason"))
+    counted = entries.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+    total = F.max(F.when(F.col("reason") == "", F.col("messages"))).over(Window.partitionBy("topic"))
+    return counted.withColumn("share", (F.col("messages") / total).cast("double")).where(
+        F.col("reason") != "").select("topic", "reason", "messages", "share")
 
 
 def topic_counts(envelopes: DataFrame) -> DataFrame:

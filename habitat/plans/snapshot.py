@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from habitat.functions.rules import FEATURE_FLAGS
 from habitat.operators import clustering, filters, profiles, ranking, scoring, statistics, summaries
 from habitat.sinks import runs
-from habitat.sources.tables import latest_run_rows, read_table
+from habitat.sources.tables import latest_complete_run_id, latest_run_rows, read_table
 
 MEASURE_COLS = ("Name", "Num_Moons", "Minerals", "Gravity", "Sunlight_Hours", "Temperature",
                 "Rotation_Time")
@@ -171,18 +171,31 @@ def analytics_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.analytics_summary(rows, statistics.iqr_outliers(rows, statistics.iqr_bounds(rows)))
 
 
+_SELECTIONS: dict[tuple, clustering.KSelection] = {}
+
+
+def k_selection(spark: SparkSession, folder: str) -> clustering.KSelection:
+    """The k-means selection of the latest complete run, fitted once per
+    (session, folder, run) so the queries that share it do not refit."""
+    run_id = latest_complete_run_id(read_table(spark, folder, "run_manifest"))
+    key = (id(spark), folder, run_id)
+    if key not in _SELECTIONS:
+        _SELECTIONS[key] = clustering.select_k(latest_run_rows(spark, folder))
+    return _SELECTIONS[key]
+
+
 def kmeans_select_k(spark: SparkSession, folder: str) -> DataFrame:
-    return clustering.select_k(latest_run_rows(spark, folder)).scores
+    return k_selection(spark, folder).scores
 
 
 def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
-    assigned = clustering.assign(clustering.select_k(latest_run_rows(spark, folder)))
+    assigned = clustering.assign(k_selection(spark, folder))
     return assigned.select("Name", "Minerals", "Gravity", "Temperature", "Water_Presence",
                            "Colonisable", "cluster")
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return clustering.cluster_profile(clustering.assign(clustering.select_k(latest_run_rows(spark, folder))))
+    return clustering.cluster_profile(clustering.assign(k_selection(spark, folder)))
 
 
 def run_inventory(spark: SparkSession, folder: str) -> DataFrame:

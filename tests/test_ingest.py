@@ -144,3 +144,17 @@ def test_topic_counts(spark, odd_dir):
         parts = {p for p, _ in pos}
         ends = sum(max(o for p2, o in pos if p2 == p) + 1 for p in parts)
         assert got[topic] == (len(pos), ends, len(parts))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_rejection_reasons(spark, request, which):
+    folder = request.getfixturevalue(which)
+    env = spark.read.parquet(os.path.join(folder, "planet_messages.parquet"))
+    rows = _pyrows(folder)
+    per_topic = Counter(r["topic"] for r in rows)
+    counts = Counter((r["topic"], reason) for r in rows for reason in B.validate(r["value"]))
+    got = {(r.topic, r.reason): (r.messages, r.share) for r in ingest.rejection_reasons(env).collect()}
+    assert set(got) == set(counts)
+    for key, n in counts.items():
+        assert got[key][0] == n
+        assert got[key][1] == pytest.approx(n / per_topic[key[0]])
