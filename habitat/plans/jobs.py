@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from habitat.operators import clustering, filters, ingest, ranking, scoring, statistics, summaries
 from habitat.operators import models as M
+from habitat.plans import models as model_q
 from habitat.schemas import PLANET_FIELDS, TOPIC_BULK, TOPIC_SINGLE
 from habitat.session import ensure_checkpoint_dir, job_dir
 from habitat.sinks import catalog, runs
@@ -163,12 +164,7 @@ def ingest_monitor_report(messages: DataFrame, out_root: str) -> DataFrame:
     write_json(summaries.temperature_bands(records), f"{out}/report/temperature_bands")
     write_json(filters.water_colonisable_list(records), f"{out}/report/water_colonisable")
     write_json(ingest.topic_counts(messages), f"{out}/report/topic_counts")
-    return spark_read_json(messages, f"{out}/report/feed_summary", summary)
-
-
-def spark_read_json(anchor: DataFrame, path: str, like: DataFrame) -> DataFrame:
-    """Read a stored JSON report back with the schema it was written with."""
-    return anchor.sparkSession.read.schema(like.schema).json(path)
+    return messages.sparkSession.read.schema(summary.schema).json(f"{out}/report/feed_summary")
 
 
 def ingest_monitor_report_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,8 +225,6 @@ def habitability_model_training_query(spark: SparkSession, folder: str) -> DataF
 def catalog_tables_query(spark: SparkSession, folder: str) -> DataFrame:
     """Create the discovery database and fill its three tables: raw rows of the
     latest complete run, their clusters, and candidate predictions."""
-    from habitat.plans import models as model_q
-
     run_id = latest_complete_run_id(read_table(spark, folder, "run_manifest"))
     rows = run_rows(read_table(spark, folder, "snapshot_planets"), run_id)
     catalog.ensure_database(spark)
