@@ -40,6 +40,28 @@ SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 
 _KEY = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
+# Pieces of strict JSON text: white space, a string, a 32-bit-safe integer
+# (at most nine digits) and a finite number.
+_WS = r"[ \t\n\r]*"
+_STR = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+_INT = r"-?(?:0|[1-9][0-9]{0,8})"
+_NUM = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_VALUE = {"string": _STR, "int": _INT, "double": _NUM, "string?": f"(?:{_STR}|null)"}
+
+
+def canonical_pattern(layout: Sequence[tuple[str, str, bool]]) -> str:
+    """Regex matching exactly the JSON objects that list ``layout``'s keys in
+    order, each with a value of its declared JSON type ('string?' allows
+    null), optional keys only at the end.  A match proves every kind, so
+    such payloads need no per-key inspection."""
+    parts, optional = [], []
+    for i, (key, kind, is_optional) in enumerate(layout):
+        sep = "" if i == 0 else f"{_WS},"
+        item = f'{sep}{_WS}"{key}"{_WS}:{_WS}{_VALUE[kind]}'
+        (optional if is_optional else parts).append(item)
+    tail = "".join(f"(?:{o})?" for o in optional)
+    return f"^{_WS}\\{{{''.join(parts)}{tail}{_WS}\\}}{_WS}$"
+
 
 def payload_text(value: Column) -> Column:
     """Message value as text; null when the bytes are not valid UTF-8."""
@@ -92,7 +114,9 @@ def text_to_int_sql(text: str) -> str:
     return f"CASE WHEN rlike({t}, {sql_literal(SIGNED_DIGITS)}) THEN try_cast({t} AS INT) END"
 
 
-def expand_fields(df: DataFrame, parsed: str, text: str, types: dict[str, str]) -> DataFrame:
+def expand_fields(df: DataFrame, parsed: str, text: str, types: dict[str, str],
+                  clean: str | None = None,
+                  layout: Sequence[tuple[str, str, bool]] | None = None) -> DataFrame:
     """Read every key of the payload once, in narrow projections.
 
     ``types`` maps each key to the type its values normally have ('string',
@@ -106,7 +130,11 @@ def expand_fields(df: DataFrame, parsed: str, text: str, types: dict[str, str])
     its JSON kind ('VOID' for JSON null), ``_nf_`` whether it is a bare
     non-finite number token, ``_num_`` its value when it is a JSON number,
     ``_str_`` its value when it is a JSON string and ``_int_`` its value when it
-    is an integer literal that fits 32 bits."""
+    is an integer literal that fits 32 bits.
+
+    ``clean`` names a boolean column marking payloads proven (by
+    :func:`canonical_pattern`) to follow ``layout``; their kinds follow from
+    the layout and the variant is not consulted."""
     for key in types:
         if not _KEY.match(key):
             raise ValueError(f"unsupported payload key: {key!r}")
@@ -117,7 +145,23 @@ def expand_fields(df: DataFrame, parsed: str, text: str, types: dict[str, str])
     schema = ", ".join(f"`{k}` {t}" for k, t in types.items())
     step1 = df.select("*", F.expr(f"from_json({text}, '{schema}')").alias("_j"),
                       *[F.expr(f"variant_get({parsed}, '$.{k}')").alias(f"_r_{k}") for k in keys])
-    step2 = step1.select("*", *[F.expr(f"schema_of_variant(_r_{k})").alias(f"_k_{k}") for k in keys])
+    expected = {"string": "STRING", "string?": "STRING", "int": "BIGINT", "double": "DOUBLE"}
+    declared = {key: (kind, optional) for key, kind, optional in (layout or ())}
+
+    def kind_of(k: str) -> str:
+        probe = f"schema_of_variant(_r_{k})"
+        if clean is None or k not in declared:
+            return probe
+        kind, optional = declared[k]
+        # In the canonical layout a missing value means JSON null for a
+        # nullable key, an absent key for an optional one.
+        when_null = "'VOID'" if kind == "string?" else "CAST(NULL AS STRING)"
+        known = f"CASE WHEN _j.`{k}` IS NOT NULL THEN '{expected[kind]}' ELSE {when_null} END"
+        if not optional and kind != "string?":
+            known = f"'{expected[kind]}'"
+        return f"CASE WHEN {clean} THEN {known} ELSE {probe} END"
+
+    step2 = step1.select("*", *[F.expr(kind_of(k)).alias(f"_k_{k}") for k in keys])
     cols = []
     for k, t in types.items():
         kind = f"_k_{k}"
@@ -172,12 +216,12 @@ class Field:
 
     @property
     def present(self) -> str:
-        return f"(_r_{self.key} IS NOT NULL)"
+        return f"(_k_{self.key} IS NOT NULL)"
 
     @property
     def missing(self) -> str:
         """Absent or JSON null."""
-        return f"(_r_{self.key} IS NULL OR _k_{self.key} = 'VOID')"
+        return f"(_k_{self.key} IS NULL OR _k_{self.key} = 'VOID')"
 
     @property
     def is_string(self) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from habitat.functions.payload import (
     Field,
+    canonical_pattern,
     drop_fields,
     expand_fields,
     is_object,
@@ -39,6 +40,14 @@ CURRENT_TYPES = {
     "timestamp_reception": "string",
     "source": "string",
 }
+# The layout producers write: every key in this order with its JSON type
+# ('string?' may be null); bulk rows add the optional source tag.
+CURRENT_LAYOUT = (
+    [("Name", "string", False)]
+    + [(f, "int" if f in INT_FIELDS else "double", False) for f in PLANET_FIELDS[1:]]
+    + [("timestamp_reception", "string?", False), ("source", "string", True)]
+)
+CURRENT_CANONICAL = canonical_pattern(CURRENT_LAYOUT)
 LEGACY_TYPES = {
     f: ("double" if f in LEGACY_DOUBLE_FIELDS else "int" if f in LEGACY_INT_FIELDS else "string")
     for f in LEGACY_FIELDS
@@ -48,11 +57,17 @@ MALFORMED = "malformed"
 
 
 def _parsed(envelopes: DataFrame) -> DataFrame:
-    """Envelope plus payload text, its variant and an is-object flag."""
+    """Envelope plus payload text, a canonical-layout flag, the variant (only
+    for payloads outside the canonical layout) and an is-object flag.
+
+    Most messages follow the producers' layout exactly; one anchored regex
+    proves that, and those rows skip the variant parse altogether."""
+    text = F.col("_text")
     return (
         envelopes.withColumn("_text", payload_text(F.col("value")))
-        .withColumn("_v", parse_payload(F.col("_text")))
-        .withColumn("_obj", is_object(F.col("_text"), F.col("_v")))
+        .withColumn("_clean", F.coalesce(text.rlike(CURRENT_CANONICAL), F.lit(False)))
+        .withColumn("_v", F.when(~F.col("_clean"), parse_payload(text)))
+        .withColumn("_obj", F.col("_clean") | is_object(text, F.col("_v")))
     )
 
 
@@ -78,7 +93,7 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
     are not JSON objects decode to a row of nulls, so no message is lost.
     """
     keys = PLANET_FIELDS + ("timestamp_reception", "source")
-    p = expand_fields(_parsed(envelopes), "_v", "_text", CURRENT_TYPES)
+    p = expand_fields(_parsed(envelopes), "_v", "_text", CURRENT_TYPES, "_clean", CURRENT_LAYOUT)
     cols: list[Column] = [F.col(c) for c in ENVELOPE_KEYS]
     cols.append(F.col("timestamp").alias("kafka_timestamp"))
     for name in keys:
@@ -112,7 +127,8 @@ def decode_legacy_messages(envelopes: DataFrame) -> DataFrame:
 
 
 def _recognised(envelopes: DataFrame) -> DataFrame:
-    return _parsed(envelopes).where(F.col("_obj") & F.expr("variant_get(_v, '$.Name') IS NOT NULL"))
+    return _parsed(envelopes).where(
+        F.col("_clean") | (F.col("_obj") & F.expr("variant_get(_v, '$.Name') IS NOT NULL")))
 
 
 def recognised_messages(envelopes: DataFrame) -> DataFrame:
@@ -123,7 +139,7 @@ def recognised_messages(envelopes: DataFrame) -> DataFrame:
 
 def recognised_records(envelopes: DataFrame) -> DataFrame:
     """Recognised messages decoded into the current record layout."""
-    return decode_messages(_recognised(envelopes).drop("_text", "_v", "_obj"))
+    return decode_messages(_recognised(envelopes).drop("_text", "_clean", "_v", "_obj"))
 
 
 def range_reasons(values: dict[str, Column], name: Column | None = None) -> list[Column]:
@@ -165,7 +181,7 @@ def inspect_messages(envelopes: DataFrame) -> DataFrame:
     field was rejected), plus the payload's ``timestamp_reception`` text.
     """
     types = {k: CURRENT_TYPES[k] for k in PLANET_FIELDS + ("timestamp_reception",)}
-    p = expand_fields(_parsed(envelopes), "_v", "_text", types)
+    p = expand_fields(_parsed(envelopes), "_v", "_text", types, "_clean", CURRENT_LAYOUT)
     name = Field("Name")
     typed = p.select(
         *ENVELOPE_KEYS, "timestamp", "_obj",
