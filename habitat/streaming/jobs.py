@@ -90,7 +90,7 @@ def discovery_windows(legacy: DataFrame, watermark: str = WATERMARK, duration: s
 
 
 def run_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPIC_SINGLE,
-                          available_now: bool = True) -> str:
+                          available_now: bool = True, console_preview: bool = False) -> str:
     """Store raw legacy rows and every window update (update mode).
 
     Each micro-batch of updates is written under its batch id with dynamic
@@ -112,6 +112,11 @@ def run_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPI
                available_now=available_now, processing_time="60 seconds",
                foreach_batch=write_updates),
     ]
+    if console_preview:
+        queries.append(discovery_windows(legacy).writeStream.outputMode("update").format("console")
+                       .option("truncate", "false")
+                       .option("checkpointLocation", f"{out}/_checkpoints/windows_console")
+                       .trigger(processingTime="60 seconds").start())
     if available_now:
         await_all(spark, queries)
     return f"{out}/window_updates"
