@@ -9,7 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC clock for event time and hour buckets, adaptive
 # execution for shuffle sizing and skew, and Arrow for the few pandas steps.
+# The payload decoder generates large methods; HotSpot leaves methods over 8 KB
+# of bytecode interpreted unless told otherwise, so the JVMs compile them.
+JVM_OPTIONS = "-XX:-DontCompileHugeMethods"
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.executor.extraJavaOptions": JVM_OPTIONS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
