@@ -52,3 +52,45 @@ TOPIC_COUNTS_SQL = (
     "CAST(sum(end_offset) AS BIGINT) AS end_offset_total, CAST(count(*) AS BIGINT) AS partitions "
     "FROM q GROUP BY topic"
 )
+
+# White space stripped around CSV fields, in RE2 syntax: ASCII controls 9-13 and
+# 28-31, space, NEL, no-break space and the Unicode space separators.
+_WS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+       r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+_INT_FIELDS = ["Num_Moons", "Minerals", "Water_Presence", "Colonisable"]
+_FLOAT_FIELDS = ["Gravity", "Sunlight_Hours", "Temperature", "Rotation_Time"]
+_CSV_ORDER = ["Num_Moons", "Minerals", "Gravity", "Sunlight_Hours", "Temperature", "Rotation_Time",
+              "Water_Presence", "Colonisable"]
+_NUMERIC = r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)"
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _cast(c: str) -> str:
+    s = _strip(c)
+    if c in _INT_FIELDS:
+        return f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS INTEGER) END AS {c}"
+    low = f"lower({s})"
+    return (f"CASE WHEN NOT regexp_full_match({low}, '{_NUMERIC}') THEN NULL "
+            f"WHEN regexp_full_match({low}, '[+-]?nan') THEN CAST('NaN' AS DOUBLE) "
+            f"WHEN regexp_full_match({low}, '[+]?inf(inity)?') THEN CAST('Infinity' AS DOUBLE) "
+            f"WHEN regexp_full_match({low}, '-inf(inity)?') THEN CAST('-Infinity' AS DOUBLE) "
+            f"ELSE TRY_CAST({low} AS DOUBLE) END AS {c}")
+
+
+CSV_TYPED_READ_SQL = (
+    "WITH c AS (SELECT file_name, line_no, Name, " + ", ".join(_cast(c) for c in _CSV_ORDER)
+    + " FROM planet_csv) SELECT *, Name IS NOT NULL AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in _CSV_ORDER) + " AS cast_ok FROM c"
+)
+INGEST_COUNTS_SQL = (
+    f"WITH t AS ({CSV_TYPED_READ_SQL}), v AS (SELECT cast_ok AND length(Name) <= 100 "
+    f"AND {_strip('Name')} <> '' AND Num_Moons >= 0 AND Minerals >= 0 "
+    "AND NOT isnan(Gravity) AND Gravity > 0 AND NOT isnan(Sunlight_Hours) "
+    "AND Sunlight_Hours BETWEEN 0 AND 24 AND NOT isnan(Rotation_Time) AND Rotation_Time > 0 "
+    "AND Water_Presence IN (0, 1) AND Colonisable IN (0, 1) AS ok FROM t) "
+    "SELECT count(*) AS total_processed, CAST(sum(CASE WHEN ok THEN 1 ELSE 0 END) AS BIGINT) AS success_count, "
+    "CAST(sum(CASE WHEN ok THEN 0 ELSE 1 END) AS BIGINT) AS error_count FROM v"
+)

@@ -1,4 +1,5 @@
-"""Legacy-layout decoding and its window and type statistics against reference SQL."""
+"""Legacy decoding, window and type statistics, topic counts and CSV casting
+against their reference SQL."""
 
 from __future__ import annotations
 
@@ -9,7 +10,8 @@ from habitat.plans import ingest_sql
 from tests.oracle import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["decode_legacy_messages", "tumbling_window_stats", "topic_counts"])
+@pytest.mark.parametrize("name", ["decode_legacy_messages", "tumbling_window_stats", "topic_counts",
+                                  "csv_typed_read", "ingest_counts"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
