@@ -7,6 +7,8 @@ write under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,7 +188,9 @@ def habitability_model_training(rows: DataFrame, candidates: DataFrame, out_root
     write_parquet(split, f"{out}/train_test_split", "overwrite")
     split = spark.read.parquet(f"{out}/train_test_split")
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    fitted = {name: M.fit(name, train) for name in M.MODEL_NAMES}
+    # The three fits are independent: run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(M.MODEL_NAMES)) as pool:
+        fitted = dict(zip(M.MODEL_NAMES, pool.map(lambda n: M.fit(n, train), M.MODEL_NAMES)))
     parts = [M.metrics(M.test_predictions(fitted[n], test), n) for n in M.MODEL_NAMES]
     metrics = parts[0].unionByName(parts[1]).unionByName(parts[2])
     write_parquet(metrics, f"{out}/metrics", "overwrite")

@@ -7,6 +7,8 @@ prediction) do not refit it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,13 @@ class _LazyModels(dict):
         self[name] = M.fit(name, self.train)
         return self[name]
 
+    def fit_all(self, names=M.MODEL_NAMES) -> None:
+        """Fit every missing model, as concurrent Spark jobs."""
+        missing = [n for n in names if n not in self]
+        with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
+            for name, model in zip(missing, pool.map(lambda n: M.fit(n, self.train), missing)):
+                self[name] = model
+
 
 def fitted_models(spark: SparkSession, folder: str) -> tuple[dict[str, PipelineModel], DataFrame]:
     train, test, run_id = _split(spark, folder)
@@ -79,6 +88,7 @@ def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def classifier_metrics(spark: SparkSession, folder: str) -> DataFrame:
     fitted, test = fitted_models(spark, folder)
+    fitted.fit_all()
     parts = [M.metrics(M.test_predictions(fitted[n], test), n) for n in M.MODEL_NAMES]
     out = parts[0]
     for p in parts[1:]:
