@@ -70,7 +70,8 @@ def colonisation_snapshot_run_query(spark: SparkSession, folder: str) -> DataFra
 
 # -------------------------------------------------------- statistics run
 
-def planet_statistics_run(rows: DataFrame, out_root: str, write_tables: bool = True) -> DataFrame:
+def planet_statistics_run(rows: DataFrame, out_root: str, write_tables: bool = True,
+                          tables_root: str | None = None) -> DataFrame:
     """Profile, correlate, cluster and find outliers in one run's rows; store
     every result, the summary row and the catalog tables.  Outliers use the
     sketch fences so the job scales to inputs too large for exact ranks."""
@@ -105,9 +106,11 @@ def planet_statistics_run(rows: DataFrame, out_root: str, write_tables: bool = T
     summary = summaries.analytics_summary(rows, spark.read.parquet(f"{out}/iqr_outliers"))
     write_parquet(summary, f"{out}/analytics_summary", mode="overwrite")
     if write_tables:
-        catalog.overwrite_table(spark, rows.select(*PLANET_FIELDS), "raw_data")
+        where = (lambda t: f"{tables_root.rstrip('/')}/{t}") if tables_root else (lambda t: None)
+        catalog.overwrite_table(spark, rows.select(*PLANET_FIELDS), "raw_data",
+                                location=where("raw_data"))
         clustered = assigned.select(*PLANET_FIELDS, "cluster")
-        catalog.overwrite_table(spark, clustered, "clustered_data")
+        catalog.overwrite_table(spark, clustered, "clustered_data", location=where("clustered_data"))
     return summary
 
 
@@ -117,7 +120,7 @@ def planet_statistics_run_query(spark: SparkSession, folder: str) -> DataFrame:
         raise RuntimeError("no complete run to analyse")
     rows = run_rows(read_table(spark, folder, "snapshot_planets"), run_id)
     out = job_dir(spark, "planet_statistics_run", folder) + f"/{run_id}"
-    summary = planet_statistics_run(rows, out)
+    summary = planet_statistics_run(rows, out, tables_root=job_dir(spark, "catalog", folder))
     return spark.read.parquet(f"{out}/analytics_summary").select(*summary.columns)
 
 
@@ -231,9 +234,12 @@ def catalog_tables_query(spark: SparkSession, folder: str) -> DataFrame:
     latest complete run, their clusters, and candidate predictions."""
     run_id = latest_complete_run_id(read_table(spark, folder, "run_manifest"))
     rows = run_rows(read_table(spark, folder, "snapshot_planets"), run_id)
+    tables = job_dir(spark, "catalog", folder)
     catalog.ensure_database(spark)
-    catalog.overwrite_table(spark, rows.select(*PLANET_FIELDS), "raw_data")
+    catalog.overwrite_table(spark, rows.select(*PLANET_FIELDS), "raw_data", location=f"{tables}/raw_data")
     assigned = clustering.assign(clustering.select_k(rows))
-    catalog.overwrite_table(spark, assigned.select(*PLANET_FIELDS, "cluster"), "clustered_data")
-    catalog.overwrite_table(spark, model_q.predict_habitability(spark, folder), "habitability_predictions")
+    catalog.overwrite_table(spark, assigned.select(*PLANET_FIELDS, "cluster"), "clustered_data",
+                            location=f"{tables}/clustered_data")
+    catalog.overwrite_table(spark, model_q.predict_habitability(spark, folder), "habitability_predictions",
+                            location=f"{tables}/habitability_predictions")
     return catalog.table_counts(spark, ["raw_data", "clustered_data", "habitability_predictions"])

@@ -52,3 +52,16 @@ def test_csv_bulk_load(spark, odd_dir):
     rejected = spark.read.parquet(f"{out}/rejected")
     assert rejected.count() == row.error_count
     assert rejected.where(F.size("reasons") == 0).count() == 0
+
+
+def test_catalog_table_survives_a_forgetful_catalog(spark):
+    from habitat.sinks import catalog
+
+    where = tempfile.mkdtemp(prefix="tables-") + "/raw_data"
+    df = spark.createDataFrame([("Made-up planet", 1)], "Name string, Num_Moons int")
+    catalog.overwrite_table(spark, df, "raw_data_check", location=where)
+    # A new session's catalog does not know the table; dropping an external
+    # table forgets it the same way while its files stay.
+    spark.sql("DROP TABLE planet_discoveries.raw_data_check")
+    catalog.overwrite_table(spark, df.union(df), "raw_data_check", location=where)
+    assert spark.table("planet_discoveries.raw_data_check").count() == 2
