@@ -111,6 +111,7 @@ def planet_statistics_run(rows: DataFrame, out_root: str, write_tables: bool = T
                                 location=where("raw_data"))
         clustered = assigned.select(*PLANET_FIELDS, "cluster")
         catalog.overwrite_table(spark, clustered, "clustered_data", location=where("clustered_data"))
+    selection.features.unpersist()
     return summary
 
 

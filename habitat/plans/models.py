@@ -55,7 +55,7 @@ class _LazyModels(dict):
 
 def fitted_models(spark: SparkSession, folder: str) -> tuple[dict[str, PipelineModel], DataFrame]:
     train, test, run_id = _split(spark, folder)
-    key = (id(spark), folder, run_id)
+    key = (spark.sparkContext.applicationId, folder, run_id)
     if key not in _FITTED:
         _FITTED[key] = _LazyModels(train)
     return _FITTED[key], test

@@ -178,7 +178,7 @@ def k_selection(spark: SparkSession, folder: str) -> clustering.KSelection:
     """The k-means selection of the latest complete run, fitted once per
     (session, folder, run) so the queries that share it do not refit."""
     run_id = latest_complete_run_id(read_table(spark, folder, "run_manifest"))
-    key = (id(spark), folder, run_id)
+    key = (spark.sparkContext.applicationId, folder, run_id)
     if key not in _SELECTIONS:
         _SELECTIONS[key] = clustering.select_k(latest_run_rows(spark, folder))
     return _SELECTIONS[key]
