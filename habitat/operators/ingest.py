@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from habitat.functions.payload import (
     Field,
     canonical_pattern,
-    drop_fields,
     expand_fields,
     is_object,
     parse_payload,

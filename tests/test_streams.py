@@ -8,8 +8,6 @@ import tempfile
 import time
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from habitat.operators import ingest, scoring, summaries
 from habitat.operators.windows import window_stats
 from habitat.schemas import ENVELOPE_SCHEMA
