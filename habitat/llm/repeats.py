@@ -26,7 +26,8 @@ from habitat.llm.near_duplicates import mix
 LENGTH = 200
 GRAM = 80
 BLOCK = 1 << 20  # window starts that are hashed at a time
-UNIT_BYTES = 2_000_000  # text that one suffix array covers, about
+UNIT_BYTES = 500_000  # text that one suffix array covers, about
+DEEPEST = 256  # symbols that suffixes are compared by
 CROWD = 4_000  # different runs under one gram, from which their windows are filed one by one
 
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -113,32 +114,50 @@ def _runs(texts: DataFrame, gram: int) -> DataFrame:
     )
 
 
+def _ranked(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key among the distinct ones."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    out = np.empty(len(keys), np.int32)
+    out[order] = np.append(0, np.cumsum(ordered[1:] != ordered[:-1]))[:len(keys)]
+    return out
+
+
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffixes in order, and the ranks of their beginnings of 1, 2, 4, ... symbols.
+    """Suffixes in the order of their first ``DEEPEST`` symbols, and the ranks of their
+    beginnings of 1, 2, 4, ... symbols.
 
-    The last symbol of each text must occur once, so that all suffixes differ.
+    The last symbol of each text must occur once, so that no repeat runs across it.
     """
-    ranks = [np.unique(symbols, return_inverse=True)[1]]
-    while ranks[-1].max(initial=0) + 1 < len(symbols):
-        now, step = ranks[-1], 1 << (len(ranks) - 1)
-        after = np.append(now[step:] + 1, np.zeros(min(step, len(now)), np.int64))
-        ranks.append(np.unique((now.astype(np.int64) << 32) | after, return_inverse=True)[1])
-    order = np.empty(len(symbols), np.int64)
-    order[ranks[-1]] = np.arange(len(symbols))
-    return order, [r.astype(np.int32) for r in ranks]
+    ranks = [symbols.astype(np.int32)]
+    pairs = (symbols.astype(np.int64) + 1) << 31 | np.append(symbols[1:] + 1, 0)
+    bits = int(symbols.max(initial=0) + 2).bit_length()
+    if bits <= 15:  # four symbols fit one key, so two rounds can be left out
+        pairs = np.append(symbols + 1, np.zeros(3, np.int64))
+        pairs = pairs[:-3] << 3 * bits | pairs[1:-2] << 2 * bits | pairs[2:-1] << bits | pairs[3:]
+        ranks.append(None)
+    ranks.append(_ranked(pairs))
+    while (step := 1 << (len(ranks) - 1)) < DEEPEST and ranks[-1].max(initial=0) + 1 < len(symbols):
+        now = ranks[-1]
+        after = np.append(now[step:] + 1, np.zeros(min(step, len(now)), np.int32))
+        ranks.append(_ranked(now.astype(np.int64) << 32 | after))
+    return np.argsort(ranks[-1], kind="stable"), ranks
 
 
 def common_prefixes(order: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
-    """Length of the common beginning of each suffix in ``order`` and the one before it."""
+    """Symbols that each suffix in ``order`` shares with the one before it, ``DEEPEST`` at most."""
     out = np.zeros(len(order), np.int64)
     a, b = order[:-1].copy(), order[1:].copy()
-    for level in range(len(ranks) - 1, -1, -1):
-        rank, step = ranks[level], 1 << level
+    steps = [(1 << level, r) for level, r in enumerate(ranks) if r is not None][::-1]
+    if ranks[1] is None:
+        steps += [steps[-1]] * 2  # single symbols, up to three of them
+    for step, rank in steps:
         inside = np.maximum(a, b) < len(rank)
         equal = np.zeros(len(a), bool)
         equal[inside] = rank[a[inside]] == rank[b[inside]]
-        a, b = a + equal * step, b + equal * step
-    out[1:] = a - order[:-1]
+        a += equal * step
+        b += equal * step
+    out[1:] = np.minimum(a - order[:-1], DEEPEST)
     return out
 
 
@@ -146,7 +165,8 @@ def maximal_repeats(order: np.ndarray, prefixes: np.ndarray, before: np.ndarray,
     """Groups (length, from, to) of suffixes in ``order`` that share ``least`` symbols or more.
 
     ``before`` is the symbol before each suffix in ``order``, or a negative
-    number of its own where the repeat can't be extended to the left.
+    number of its own where the repeat can't be extended to the left.  A repeat
+    longer than ``DEEPEST`` is found as overlapping ones of that length.
     """
     found = []
     changes = np.append(0, np.cumsum(before[1:] != before[:-1]))  # equal throughout: not diverse
@@ -158,7 +178,7 @@ def maximal_repeats(order: np.ndarray, prefixes: np.ndarray, before: np.ndarray,
             first = k - 1
             while stack and stack[-1][0] > length:
                 size, first = stack.pop()
-                if changes[k - 1] > changes[first]:
+                if changes[k - 1] > changes[first] or size >= DEEPEST:
                     found.append((size, first, k))
             if length and (not stack or stack[-1][0] < length):
                 stack.append((length, first))
