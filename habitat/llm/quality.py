@@ -103,7 +103,9 @@ def measure(docs: DataFrame, text: str = "text", name: str = "quality") -> DataF
         "n_repeat_words": F.coalesce(_covered_words(F.col(windows)), F.lit(0).cast("long")),
         "n_stop_words": F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).cast("long"),
     }
-    step = step.withColumn(name, F.struct(*(c.alias(n) for n, c in measures.items())))
+    # Exploding a single struct keeps later filters from repeating the work above for each use of a measure.
+    step = step.select(*step.columns, F.explode(F.array(F.struct(
+        *(c.alias(n) for n, c in measures.items())))).alias(name))
     return step.withColumn(name, _verdicts(F.col(name), list(measures))).drop(body, words, windows, lines)
 
 
