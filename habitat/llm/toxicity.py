@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from habitat.llm.arrow import map_rows, slices
 
-SAMPLE = {0: 3000, 1: 1000}  # most labelled documents, clean and toxic, that the model is fitted on
-CHAINED_CLEAN = 1000  # clean ones among them whose words also train the chain
+SAMPLE = {0: 2500, 1: 800}  # most labelled documents, clean and toxic, that the model is fitted on
+CHAINED_CLEAN = 800  # clean ones among them whose words also train the chain
 CHAIN = 50_000  # words; a longer text starts a new chain after so many
 BLOCK = 128  # words whose transitions are multiplied side by side
 SURPRISE = 14.0  # log likelihood ratio from which a feature tells toxic documents
@@ -125,7 +125,12 @@ def label_words(texts: list[list[str]], toxic: list[int]) -> list[np.ndarray]:
     """Toxic words of toxic documents, by how much commoner their features are there."""
     seen = (Counter(), Counter())
     for words, y in zip(texts, toxic):
-        seen[y].update({f for w in set(words) for f in features(w)})
+        if y:
+            seen[1].update({f for w in set(words) for f in features(w)})
+    often = {f for f, k in seen[1].items() if k > 2}  # rarer ones can't tell
+    for words, y in zip(texts, toxic):
+        if not y:
+            seen[0].update(often.intersection(f for w in set(words) for f in features(w)))
     n = Counter(toxic)
     share = n[1] / max(n[0] + n[1], 1)
 
@@ -135,7 +140,7 @@ def label_words(texts: list[list[str]], toxic: list[int]) -> list[np.ndarray]:
         surprise = k * math.log(k / (k + c) / share) + (c and c * math.log(c / (k + c) / (1 - share)))
         return surprise > SURPRISE and k / n[1] > TELLING_RATIO * c / n[0]
 
-    telling = {f for f, k in seen[1].items() if n[0] and telling_feature(f, k)}
+    telling = {f for f in often if n[0] and telling_feature(f, seen[1][f])}
     hit = {w: not telling.isdisjoint(features(w)) for words in texts for w in set(words)}
     return [np.array([y and hit[w] for w in words], float) for words, y in zip(texts, toxic)]
 
@@ -240,13 +245,15 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     Held-out rows, rows without a label and null texts are not learnt from.
     Without any labels every document scores alike, below one half.
     """
-    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(key)).select(key, "toxic")
-    texts = docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("_text"))
-    chosen = [
-        row for y in (0, 1)
-        for row in texts.join(known.where(F.col("toxic") == y), key)
-        .orderBy(F.xxhash64(key), "_text").limit(sample[y]).select("_text", "toxic").collect()
-    ]
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(key)).select(F.col(key).alias("_key"), "toxic")
+    chosen = known.where(F.lit(False))
+    for y, most in sample.items():
+        chosen = chosen.union(known.where(F.col("toxic") == y).orderBy(F.xxhash64("_key"), "_key").limit(most))
+    chosen = (
+        docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")).where("_text is not null")
+        .join(F.broadcast(chosen), F.col("_doc") == F.col("_key")).select("_key", "_text", "toxic")
+        .orderBy("_key", "_text").collect()
+    )
     return fit([r["_text"] for r in chosen], [r["toxic"] for r in chosen])
 
 
