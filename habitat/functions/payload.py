@@ -23,7 +23,8 @@ from habitat.functions.text import sql_literal, strip_unicode_sql
 
 # A JSON string token, a run of text without quotes, or a lone quote.  Joining
 # the tokens gives back the text exactly, so only tokens outside strings change.
-_TOKEN = r'"(?:[^"\\]|\\.)*"|[^"]+|"'
+# Possessive repeats never backtrack, so a string of any length is read in place.
+_TOKEN = r'"(?:[^"\\]|\\.)*+"|[^"]++|"'
 _NON_FINITE = r"-?\b(?:NaN|Infinity)\b"
 # Non-finite numbers become JSON strings starting with U+0000, which no
 # producer can send unescaped inside a real string.
@@ -43,7 +44,7 @@ _KEY = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 # Pieces of strict JSON text: white space, a string, a 32-bit-safe integer
 # (at most nine digits) and a finite number.
 _WS = r"[ \t\n\r]*"
-_STR = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+_STR = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 _INT = r"-?(?:0|[1-9][0-9]{0,8})"
 _NUM = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _VALUE = {"string": _STR, "int": _INT, "double": _NUM, "string?": f"(?:{_STR}|null)"}
@@ -83,14 +84,21 @@ def parse_payload(text: Column) -> Column:
     """VARIANT of the payload text, or null when it is not JSON.
 
     The quoting pass runs only for text that strict parsing rejects."""
-    return F.coalesce(F.try_parse_json(text), F.try_parse_json(_quote_non_finite(text)))
+    return F.coalesce(_single_value(text), _single_value(_quote_non_finite(text)))
 
 
-def is_object(text: Column, parsed: Column) -> Column:
-    """True when the payload parsed and its top level is a JSON object.
+def _single_value(text: Column) -> Column:
+    """VARIANT of a text that is one JSON value and nothing else.
+
+    The parser ignores what follows a complete value.  As the first item of a
+    list with an end mark, the text can't hide anything behind its value."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0000end"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == F.lit("\0end"),
+                  F.try_variant_get(listed, "$[0]", "variant"))
+
 
-    The variant parser stops after the first complete value, so the text must
-    also end with the object's closing brace (trailing text is malformed)."""
+def is_object(text: Column, parsed: Column) -> Column:
+    """True when the payload parsed and its top level is a JSON object."""
     return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
 
 
@@ -196,18 +204,12 @@ def expand_fields(df: DataFrame, parsed: str, text: str, types: dict[str, str],
             finals.append(F.expr(
                 f"CASE WHEN _nf_{k} THEN _num0_{k} WHEN _k_{k} = 'STRING' THEN CAST(NULL AS DOUBLE) "
                 f"ELSE _num0_{k} END").alias(f"_num_{k}"))
-            if t == "int":
-                pass
         finals.append(F.expr(f"CASE WHEN NOT _nf_{k} THEN _str0_{k} END").alias(f"_str_{k}"))
     out = step3.select("*", *finals)
     return out.drop(*[f"_num0_{k}" for k, t in types.items() if t != "string"],
                     *[f"_str0_{k}" for k in keys])
 
 
-def drop_fields(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.drop("_j", *[f"_{p}_{k}" for k in keys for p in ("r", "k", "nf", "num", "str", "int")])
-
-
 class Field:
     """SQL text reading one key of a payload expanded by :func:`expand_fields`."""
 

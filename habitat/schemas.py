@@ -38,15 +38,6 @@ PLANET_SCHEMA = T.StructType(
     ]
 )
 
-# Stored message rows carry two extra text fields.
-MESSAGE_SCHEMA = T.StructType(
-    PLANET_SCHEMA.fields
-    + [
-        T.StructField("timestamp_reception", T.StringType()),
-        T.StructField("source", T.StringType()),
-    ]
-)
-
 # Envelope of a message topic (the layout a Kafka source produces).
 ENVELOPE_SCHEMA = T.StructType(
     [
