@@ -4,7 +4,7 @@ is restored, and no accepted message is lost."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,22 +31,21 @@ def _start(df: DataFrame, fmt: str, path: str | None, checkpoint: str, mode: str
         writer = writer.trigger(processingTime=processing_time)
     if foreach_batch is not None:
         return writer.foreachBatch(foreach_batch).start()
+    if fmt == "console":
+        writer = writer.option("truncate", "false")
     return writer.format(fmt).start(path)
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; the first failure stops the job."""
-    pending = list(queries)
-    while pending:
-        spark.streams.awaitAnyTermination()
-        for q in list(pending):
-            if not q.isActive:
-                pending.remove(q)
-                if q.exception() is not None:
-                    for other in pending:
-                        other.stop()
-                    raise RuntimeError(f"streaming query {q.name or q.id} failed") from None
-        spark.streams.resetTerminated()
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Watch a job's own queries until all have ended.  The first failure is
+    raised as it is, and the others are stopped; other jobs go on."""
+    try:
+        while not all([q.awaitTermination(1) for q in queries]):
+            pass
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def classify_stream(envelopes: DataFrame, topic: str = TOPIC_SINGLE) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +60,6 @@ def run_classifier(envelopes: DataFrame, out_root: str, available_now: bool = Tr
                    console_preview: bool = False) -> str:
     """Classify a message stream into ``<out>/classified`` and quarantine
     rejected messages in ``<out>/quarantine``.  Returns the classified folder."""
-    spark = envelopes.sparkSession
     out = out_root.rstrip("/")
     classified, rejected = classify_stream(envelopes)
     queries = [
@@ -71,11 +69,9 @@ def run_classifier(envelopes: DataFrame, out_root: str, available_now: bool = Tr
                available_now=available_now, processing_time="30 seconds"),
     ]
     if console_preview:
-        queries.append(classified.writeStream.format("console").option("truncate", "false")
-                       .option("numRows", 20).option("checkpointLocation", f"{out}/_checkpoints/console")
-                       .trigger(processingTime="10 seconds").start())
-    if available_now:
-        await_all(spark, queries)
+        queries.append(_start(classified, "console", None, f"{out}/_checkpoints/console",
+                              available_now=available_now, processing_time="10 seconds"))
+    await_all(queries)
     return f"{out}/classified"
 
 
@@ -96,7 +92,6 @@ def run_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPI
     Each micro-batch of updates is written under its batch id with dynamic
     partition overwrite, so a retried batch replaces itself.  Returns the
     updates folder."""
-    spark = envelopes.sparkSession
     out = out_root.rstrip("/")
     legacy = ingest.decode_legacy_messages(envelopes.where(F.col("topic") == topic))
 
@@ -113,12 +108,10 @@ def run_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPI
                foreach_batch=write_updates),
     ]
     if console_preview:
-        queries.append(discovery_windows(legacy).writeStream.outputMode("update").format("console")
-                       .option("truncate", "false")
-                       .option("checkpointLocation", f"{out}/_checkpoints/windows_console")
-                       .trigger(processingTime="60 seconds").start())
-    if available_now:
-        await_all(spark, queries)
+        queries.append(_start(discovery_windows(legacy), "console", None,
+                              f"{out}/_checkpoints/windows_console", mode="update",
+                              available_now=available_now, processing_time="60 seconds"))
+    await_all(queries)
     return f"{out}/window_updates"
 
 
@@ -143,6 +136,5 @@ def run_feed_summary(envelopes: DataFrame, out_root: str, available_now: bool =
 
     q = _start(agg, "", None, f"{out}/_checkpoints/summary", mode="complete",
                available_now=available_now, processing_time="30 seconds", foreach_batch=replace_row)
-    if available_now:
-        await_all(envelopes.sparkSession, [q])
+    await_all([q])
     return f"{out}/summary"

@@ -34,7 +34,7 @@ def run_mode(spark: SparkSession, envelopes: DataFrame, out: str, mode: str) ->
     q = (jobs.discovery_windows(legacy).writeStream.outputMode(mode)
          .option("checkpointLocation", f"{out}/{mode}/_checkpoint")
          .trigger(availableNow=True).foreachBatch(store).start())
-    jobs.await_all(spark, [q])
+    jobs.await_all([q])
     try:
         rows = spark.read.parquet(path)
     except Exception:
@@ -59,7 +59,9 @@ def late_data_report(make_stream: Callable[[], DataFrame], batch_legacy: DataFra
     for mode in modes:
         final = run_mode(spark, make_stream(), out_root.rstrip("/"), mode).select(
             *KEY, F.col("count").alias("stream_count"))
-        joined = batch.join(final, list(KEY), "left").withColumn("mode", F.lit(mode))
+        emitted = final.toDF(*(f"_{c}" for c in KEY), "stream_count")
+        same = [batch[c].eqNullSafe(emitted[f"_{c}"]) for c in KEY]
+        joined = batch.join(emitted, same, "left").withColumn("mode", F.lit(mode))
         if mode != "append":
             # Update and complete modes emit every window that received a row,
             # so a window that never appears lost all its rows as late.
