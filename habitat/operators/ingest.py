@@ -352,9 +352,13 @@ def encode_records(records: DataFrame, topic: str = TOPIC_BULK, source: str | No
         F.lit(None).cast("string").alias("timestamp_reception"),
         F.lit(source).cast("string").alias("source"),
     )
+    # The JSON writer quotes numbers that are not finite; the decoder reads them bare.
+    numbers = "|".join(f for f in PLANET_FIELDS if f != "Name")
+    value = F.regexp_replace(F.to_json(body, {"ignoreNullFields": "false"}),
+                             rf'("(?:{numbers})":)"(-?(?:NaN|Infinity))"', "$1$2")
     return records.select(
         F.col("Name").cast("binary").alias("key"),
-        F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
+        value.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
     )
 
