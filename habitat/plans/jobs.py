@@ -43,6 +43,7 @@ def colonisation_snapshot_run(messages: DataFrame, out_root: str, run_id: str |
     if accepted.isEmpty():
         return spark.createDataFrame([], "run_id string, timestamp string, nb_planetes bigint, "
                                          "type_analyse string, description string")
+    runs.reopen_run(out_root, run_id, accepted)
     runs.write_run_dataset(ingest.rejected_messages(inspected), out_root, "quarantine/planets", run_id)
     runs.write_run_dataset(accepted.select(*RAW_COLUMNS), out_root, "raw_data/planets", run_id)
     raw = runs.read_run_dataset(spark, out_root, "raw_data/planets", run_id).drop("run_id")
