@@ -244,7 +244,7 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """
     mark, nth = free_name(docs, "_drop"), free_name(docs, "_nth")
     extra = classes(docs, key, text).where(F.col(key) != F.col("class_id")).select(F.col(key).alias(mark)).distinct()
-    rest = docs.join(extra, docs[key] == extra[mark], "left_anti")
+    rest = docs.join(extra, F.col(key) == F.col(mark), "left_anti")
     same = Window.partitionBy(key).orderBy(F.xxhash64(text))
     return (
         rest.withColumn(nth, F.when(F.col(key).isNotNull(), F.row_number().over(same)))

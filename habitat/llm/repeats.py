@@ -261,10 +261,10 @@ def find_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _without(docs: DataFrame, text: str, schema: T.StructType, finish: Callable) -> DataFrame:
     """Hand each batch of rows, their texts' bytes and spans to remove to ``finish``."""
-    mark, spans = free_name(docs, "_id"), free_name(docs, "_spans")
+    mark, spans, own_id = (free_name(docs, n) for n in ("_id", "_spans", "_found"))
     keyed = docs.withColumn(mark, F.xxhash64(docs.columns[0], F.col(text)))
     found = find_repeats(keyed.select(F.col(mark).alias("id"), F.col(text).alias("text"))).groupBy("id").agg(
-        F.collect_list(F.struct("start", "end")).alias(spans))
+        F.collect_list(F.struct("start", "end")).alias(spans)).withColumnRenamed("id", own_id)
     at = docs.columns.index(text)
 
     def work(batch: pa.RecordBatch):
@@ -280,7 +280,7 @@ def _without(docs: DataFrame, text: str, schema: T.StructType, finish: Callable)
                              b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))))
             yield finish(part, kept)
 
-    joined = keyed.join(found, keyed[mark] == found["id"], "left").select(*docs.columns, spans)
+    joined = keyed.join(found, F.col(mark) == F.col(own_id), "left").select(*docs.columns, spans)
     return map_rows(joined, work, schema)
 
 
