@@ -32,6 +32,7 @@ from habitat.schemas import (
 )
 
 ENVELOPE_KEYS = ("topic", "partition", "offset")
+LINE_KEYS = ("file_name", "line_no")
 # JSON type each payload key normally carries, per layout.
 CURRENT_TYPES = {
     **{f: ("int" if f in INT_FIELDS else "double" if f in FLOAT_FIELDS else "string")
@@ -298,26 +299,26 @@ def latest_record_per_name(records: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- bulk CSV
 
-def csv_typed_read(lines: DataFrame) -> DataFrame:
+def csv_typed_read(lines: DataFrame, keep: tuple[str, ...] = LINE_KEYS) -> DataFrame:
     """Cast the CSV text fields the way the bulk loader does.
 
     Integers accept a sign and digits only; floats accept decimal or exponent
     numbers and nan / inf spellings.  A failed cast nulls that column and clears
-    ``cast_ok``; ranges are checked later.
+    ``cast_ok``; ranges are checked later.  Columns named in ``keep`` stay as they are.
     """
     casts = {
         f: F.expr(text_to_int_sql(f"`{f}`") if f in INT_FIELDS else text_to_double_sql(f"`{f}`"))
         for f in PLANET_FIELDS[1:]
     }
-    keys = [c for c in ("file_name", "line_no") if c in lines.columns]
+    keys = [c for c in keep if c in lines.columns]
     typed = lines.select(*keys, "Name", *[casts[f].alias(f) for f in PLANET_FIELDS[1:]])
     ok = " AND ".join(f"`{f}` IS NOT NULL" for f in PLANET_FIELDS)
     return typed.withColumn("cast_ok", F.expr(ok))
 
 
-def csv_verdicts(lines: DataFrame) -> DataFrame:
+def csv_verdicts(lines: DataFrame, keep: tuple[str, ...] = LINE_KEYS) -> DataFrame:
     """Typed CSV lines with ``accepted`` and the reasons a line fails."""
-    typed = csv_typed_read(lines)
+    typed = csv_typed_read(lines, keep)
     cast_reasons = [F.when(F.col("Name").isNull(), F.lit("cast:Name"))] + [
         F.when(F.col(f).isNull(), F.lit(f"cast:{f}")) for f in PLANET_FIELDS[1:]
     ]
@@ -328,6 +329,13 @@ def csv_verdicts(lines: DataFrame) -> DataFrame:
     ))
 
 
+def csv_loadable(lines: DataFrame) -> DataFrame:
+    """CSV lines with their text as written and whether each can be loaded."""
+    packed = lines.select(*LINE_KEYS, F.struct(*PLANET_FIELDS).alias("text"), *PLANET_FIELDS)
+    return csv_verdicts(packed, (*LINE_KEYS, "text")).select(
+        *LINE_KEYS, "text.*", F.col("accepted").alias("loadable"))
+
+
 def ingest_counts(lines: DataFrame) -> DataFrame:
     """Lines processed, loaded and failed; repeated lines count each time."""
     v = csv_verdicts(lines)

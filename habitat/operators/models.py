@@ -211,7 +211,9 @@ def cross_validate(rows: DataFrame, trees: Sequence[int] = (30, 50, 100),
 
 def predict(model: PipelineModel, candidates: DataFrame) -> DataFrame:
     """Score candidate rows.  Rows with a missing or NaN measure keep null
-    prediction and probability; the rule-based habitability score is added."""
+    prediction and probability; the rule-based habitability score is added.
+    Measures beyond any planet's, infinite ones included, count as +-1e100, so
+    that the features derived from them stay finite."""
     valid = F.lit(True)
     for c in RAW_FEATURES:
         valid = valid & F.col(c).isNotNull() & ~F.isnan(F.col(c))
@@ -219,7 +221,8 @@ def predict(model: PipelineModel, candidates: DataFrame) -> DataFrame:
     base = candidates.withColumn("_valid", valid).withColumn(
         "_rule_score", habitability_score_column())
     originals = base.select(*[F.col(c).alias(f"_o_{c}") for c in keep], "_valid", "_rule_score",
-                            *[F.when(F.col("_valid"), F.col(c)).otherwise(F.lit(0)).cast(
+                            *[F.when(F.col("_valid"), F.greatest(
+                                F.lit(-1e100), F.least(F.lit(1e100), F.col(c)))).otherwise(F.lit(0)).cast(
                                 "double" if c not in ("Num_Moons", "Minerals", "Water_Presence")
                                 else "int").alias(c) for c in RAW_FEATURES])
     scored = score(model, originals)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from habitat.operators import filters, ingest, profiles, summaries
+from habitat.operators import filters, history, ingest, profiles, summaries
 from habitat.operators.windows import window_stats
+from habitat.schemas import PLANET_FIELDS, TOPIC_BULK
+from habitat.session import ensure_checkpoint_dir
+from habitat.sources.csv import read_csv_text
 from habitat.sources.tables import read_table
 
 
@@ -75,6 +79,24 @@ def planet_profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.planet_profile(records, read_table(spark, folder, "planet_watchlist"))
 
 
+def planet_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every planet's measured values with the period in which they were the newest known."""
+    ensure_checkpoint_dir(spark)
+    return history.planet_history(ingest.normalize_records(_messages(spark, folder)))
+
+
+def bulk_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per planet of the bulk CSV file, how many of its lines are missing in the bulk topic."""
+    arrived = ingest.normalize_records(_messages(spark, folder).where(F.col("topic") == TOPIC_BULK))
+    return history.bulk_load_reconciliation(ingest.accepted_csv_records(_csv(spark, folder)), arrived)
+
+
+def csv_file_load(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the CSV files at ``path`` with its line number and whether it can be loaded."""
+    ensure_checkpoint_dir(spark)
+    return ingest.csv_loadable(read_csv_text(spark, path, PLANET_FIELDS))
+
+
 def csv_typed_read(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.csv_typed_read(_csv(spark, folder))
 

@@ -131,10 +131,24 @@ def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.prediction_summary(predict_habitability(spark, folder))
 
 
+def _model_path(spark: SparkSession, folder: str) -> str:
+    return job_dir(spark, "model", folder) + "/selected_model"
+
+
+def stored_model(spark: SparkSession, folder: str) -> str:
+    """The folder of the selected model, which is fitted and stored first if it is missing."""
+    target = _model_path(spark, folder)
+    # A model's stages are written after its metadata.
+    path = spark._jvm.org.apache.hadoop.fs.Path(target + "/stages")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        best_model(spark, folder)[1].write().overwrite().save(target)
+    return target
+
+
 def model_persistence(spark: SparkSession, folder: str) -> DataFrame:
     name, model = best_model(spark, folder)
     root = job_dir(spark, "model", folder)
-    target = root + "/selected_model"
+    target = _model_path(spark, folder)
     model.write().overwrite().save(target)
     write_json(classifier_metrics(spark, folder).withColumn("selected", F.col("model") == name),
                root + "/metrics")

@@ -3,14 +3,19 @@ triggers), and the batch reports over what they stored."""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from habitat.operators import filters, ranking, summaries
+from habitat.operators import filters, ingest, ranking, summaries
+from habitat.plans import models
 from habitat.session import job_dir
 from habitat.sinks import runs
 from habitat.sinks.files import write_parquet
-from habitat.streaming import jobs
 from habitat.sources.messages import envelope_file_stream
+from habitat.sources.tables import read_table
+from habitat.streaming import jobs, leaderboard
 
 
 def _classified_folder(spark: SparkSession, folder: str) -> str:
@@ -63,6 +68,32 @@ def stream_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(jobs.run_feed_summary(envelope_file_stream(spark, folder), out))
 
 
+def stream_service_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows stored by the classifier and discovery streams, run together over all messages."""
+    out = job_dir(spark, "stream_service_run", folder)
+    return jobs.run_service(envelope_file_stream(spark, folder), out, available_now=True)
+
+
+def stream_priority_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per planet that the messages show to be highly habitable."""
+    out = job_dir(spark, "stream_priority_alerts", folder)
+    return spark.read.parquet(jobs.run_priority_alerts(envelope_file_stream(spark, folder), out))
+
+
+def stream_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages scored by the stored model, which is fitted only where none is stored yet."""
+    model = PipelineModel.load(models.stored_model(spark, folder))
+    out = job_dir(spark, "stream_model_scoring", folder)
+    return spark.read.parquet(jobs.run_model_scoring(envelope_file_stream(spark, folder), model, out))
+
+
+def live_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best colonisation candidates after every batch of arrived messages."""
+    records = ingest.normalize_records(read_table(spark, folder, "planet_messages"))
+    out = f"{job_dir(spark, 'live_leaderboard', folder)}/{uuid.uuid4().hex}"
+    return leaderboard.replay_board(records, read_table(spark, folder, "message_arrivals"), out)
+
+
 def type_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per-type means over the raw legacy rows the windowed stream stored,
     also written to a folder stamped with the run time."""

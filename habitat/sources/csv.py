@@ -6,13 +6,74 @@ failed cast rejects only its line instead of failing or nulling the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# One field with the comma before it: quoted text with doubled quotes, or plain text.
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def _fields(record: Column) -> Column:
+    """The fields of one CSV record as an array of text."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    ).otherwise(f))
+
+
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Records of headed CSV files: ``file_name``, ``line_no`` and ``columns`` as text.
+
+    ``line_no`` is the record's position in its file, the header being 1.  Line
+    breaks inside quotes belong to the field, quotes in a field are doubled and
+    backslashes are plain text.  Empty fields, and columns that a file lacks,
+    are null; blank lines are no records.
+
+    Large files are read in blocks.  Whether a block starts inside quotes, and
+    at which record, follows from the counts of quotes and lines before it.  The
+    session needs a checkpoint folder: the records are stored once."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    upto = Window.partitionBy("file", "block").orderBy("place").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumn("quotes", quotes).withColumn("seen", F.sum("quotes").over(upto))
+    # Records starting at each line, for a block that starts outside quotes and for one inside.
+    open_before = (F.col("seen") - F.col("quotes")) % 2
+    text = ~F.col("line").rlike(r"^\r?$")
+    lines = lines.withColumns({
+        "outside": F.sum(((open_before == 0) & text).cast("int")).over(upto),
+        "inside": F.sum(((open_before == 1) & text).cast("int")).over(upto)})
+
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum("quotes").alias("quotes"), F.max("outside").alias("outside"), F.max("inside").alias("inside"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("opened", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    started = F.when(F.col("opened") == 0, F.col("outside")).otherwise(F.col("inside"))
+    blocks = blocks.withColumn("started", started).select(
+        "file", "block", "opened", F.coalesce(F.sum("started").over(earlier), F.lit(0)).alias("before"))
+
+    here = F.when(F.col("opened") == 0, F.col("outside")).otherwise(F.col("inside"))
+    blank = (open_before == F.col("opened")) & ~text
+    numbered = lines.join(blocks, ["file", "block"]).where(~blank).select(
+        "file", (F.col("before") + here).alias("line_no"), "block", "place", "line")
+    records = numbered.groupBy("file", "line_no").agg(
+        F.array_sort(F.collect_list(F.struct("block", "place", "line"))).alias("parts"))
+    records = records.select("file", F.col("parts")[0]["block"].alias("block"), "line_no", _fields(
+        F.regexp_replace(F.array_join("parts.line", "\n"), r"\r$", "")).alias("fields")).checkpoint()
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of headed CSV files with every column as a string (empty fields
-    are null) and ``file_name``, the file each row came from."""
-    df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("mode", "PERMISSIVE").csv(path))
-    return df.select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), "*")
+    # Every block gets its file's header, so that one large file is joined in many tasks.
+    headers = records.where("line_no = 1").select("file", F.transform(
+        "fields", lambda f: F.trim(F.replace(f, F.lit("\ufeff"), F.lit("")))).alias("header"))
+    headers = records.select("file", "block").distinct().join(headers, "file")
+    found = records.where("line_no > 1").join(headers, ["file", "block"])
+    # Spark gives paths as URLs; a plus sign in them is itself, not a space.
+    file_name = F.url_decode(F.replace(F.element_at(F.split("file", "/"), -1), F.lit("+"), F.lit("%2B")))
+    return found.select(
+        file_name.alias("file_name"),
+        F.col("line_no").cast("bigint").alias("line_no"),
+        *[F.nullif(F.get("fields", (F.array_position("header", F.lit(c)) - 1).cast("int")), F.lit(""))
+          .alias(c) for c in columns])

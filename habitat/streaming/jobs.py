@@ -4,11 +4,15 @@ is restored, and no accepted message is lost."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from habitat.operators import ingest, scoring, summaries
+from habitat.operators import ingest, models, scoring, summaries
 from habitat.operators.windows import WATERMARK, WINDOW, window_aggregates
 from habitat.functions.rules import FEATURE_FLAGS
 from habitat.schemas import PLANET_FIELDS, TOPIC_SINGLE
@@ -16,6 +20,9 @@ from habitat.schemas import PLANET_FIELDS, TOPIC_SINGLE
 CLASSIFIED_COLUMNS = (("topic", "partition", "offset") + PLANET_FIELDS + FEATURE_FLAGS
                       + ("habitability_score", "planet_class", "priority",
                          "requires_further_study", "processing_time"))
+ALERT_COLUMNS = ("Name", "partition", "offset", "kafka_timestamp", "habitability_score",
+                 "Temperature", "Gravity")
+SCORED_COLUMNS = ("topic", "partition", "offset", "Name", "Colonisable", "prediction", "probability")
 WINDOW_KEY = ("window_start", "type", "statut")
 
 
@@ -36,11 +43,11 @@ def _start(df: DataFrame, fmt: str, path: str | None, checkpoint: str, mode: str
     return writer.format(fmt).start(path)
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Watch a job's own queries until all have ended.  The first failure is
-    raised as it is, and the others are stopped; other jobs go on."""
+def await_all(queries: list[StreamingQuery], stop: Callable[[], bool] = lambda: False) -> None:
+    """Watch a job's own queries until all have ended or ``stop`` says so.  The first
+    failure is raised as it is, and the others are stopped; other jobs go on."""
     try:
-        while not all([q.awaitTermination(1) for q in queries]):
+        while not all([q.awaitTermination(1) for q in queries]) and not stop():
             pass
     finally:
         for q in queries:
@@ -56,10 +63,10 @@ def classify_stream(envelopes: DataFrame, topic: str = TOPIC_SINGLE) -> tuple[Da
     return classified.select(*CLASSIFIED_COLUMNS), ingest.rejected_messages(inspected)
 
 
-def run_classifier(envelopes: DataFrame, out_root: str, available_now: bool = True,
-                   console_preview: bool = False) -> str:
-    """Classify a message stream into ``<out>/classified`` and quarantine
-    rejected messages in ``<out>/quarantine``.  Returns the classified folder."""
+def start_classifier(envelopes: DataFrame, out_root: str, available_now: bool = True,
+                     console_preview: bool = False) -> list[StreamingQuery]:
+    """Start classifying a message stream into ``<out>/classified``, with the
+    rejected messages in ``<out>/quarantine``."""
     out = out_root.rstrip("/")
     classified, rejected = classify_stream(envelopes)
     queries = [
@@ -71,8 +78,14 @@ def run_classifier(envelopes: DataFrame, out_root: str, available_now: bool = Tr
     if console_preview:
         queries.append(_start(classified, "console", None, f"{out}/_checkpoints/console",
                               available_now=available_now, processing_time="10 seconds"))
-    await_all(queries)
-    return f"{out}/classified"
+    return queries
+
+
+def run_classifier(envelopes: DataFrame, out_root: str, available_now: bool = True,
+                   console_preview: bool = False) -> str:
+    """Run the classifier until its streams end.  Returns the classified folder."""
+    await_all(start_classifier(envelopes, out_root, available_now, console_preview))
+    return f"{out_root.rstrip('/')}/classified"
 
 
 def discovery_windows(legacy: DataFrame, watermark: str = WATERMARK, duration: str = WINDOW) -> DataFrame:
@@ -85,13 +98,13 @@ def discovery_windows(legacy: DataFrame, watermark: str = WATERMARK, duration: s
                           "avg_temperature")
 
 
-def run_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPIC_SINGLE,
-                          available_now: bool = True, console_preview: bool = False) -> str:
-    """Store raw legacy rows and every window update (update mode).
+def start_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPIC_SINGLE,
+                            available_now: bool = True,
+                            console_preview: bool = False) -> list[StreamingQuery]:
+    """Start storing raw legacy rows and every window update (update mode).
 
     Each micro-batch of updates is written under its batch id with dynamic
-    partition overwrite, so a retried batch replaces itself.  Returns the
-    updates folder."""
+    partition overwrite, so a retried batch replaces itself."""
     out = out_root.rstrip("/")
     legacy = ingest.decode_legacy_messages(envelopes.where(F.col("topic") == topic))
 
@@ -111,8 +124,66 @@ def run_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPI
         queries.append(_start(discovery_windows(legacy), "console", None,
                               f"{out}/_checkpoints/windows_console", mode="update",
                               available_now=available_now, processing_time="60 seconds"))
-    await_all(queries)
-    return f"{out}/window_updates"
+    return queries
+
+
+def run_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPIC_SINGLE,
+                          available_now: bool = True, console_preview: bool = False) -> str:
+    """Run the discovery streams until they end.  Returns the window updates' folder."""
+    await_all(start_discovery_windows(envelopes, out_root, topic, available_now, console_preview))
+    return f"{out_root.rstrip('/')}/window_updates"
+
+
+def run_service(envelopes: DataFrame, out_root: str, available_now: bool = False,
+                console_preview: bool = False, stop: Callable[[], bool] = lambda: False) -> DataFrame:
+    """Classify messages and keep discovery windows side by side, as one service.
+
+    It reads new messages until ``stop`` says so (or, with ``available_now``, until
+    it has read what is there).  A failing stream stops the others and is raised;
+    a service started again goes on from its checkpoints.  Returns the number of
+    rows in each stored dataset."""
+    spark, out = envelopes.sparkSession, out_root.rstrip("/")
+    queries: list[StreamingQuery] = []
+    try:
+        queries += start_classifier(envelopes, out, available_now, console_preview)
+        queries += start_discovery_windows(envelopes, out, available_now=available_now,
+                                           console_preview=console_preview)
+        await_all(queries, stop)
+    finally:
+        for q in queries:
+            q.stop()
+    # Nothing but the key is read, and a dataset without files counts as empty.
+    folders = {"classified": "classified", "quarantine": "quarantine", "raw_discoveries": "raw"}
+    counts = [spark.read.schema("topic string").parquet(f"{out}/{folder}").agg(
+        F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("stored_rows"))
+        for name, folder in folders.items()]
+    return reduce(DataFrame.unionAll, counts)
+
+
+def run_priority_alerts(envelopes: DataFrame, out_root: str, topic: str = TOPIC_SINGLE,
+                        available_now: bool = True) -> str:
+    """Store one alert for every planet with a record of high priority.
+
+    The names alerted so far are the stream's state, kept for good, so that no
+    later record raises a second alert.  Returns the alerts' folder."""
+    out = out_root.rstrip("/")
+    records = ingest.normalize_records(envelopes.where(F.col("topic") == topic))
+    alerts = (scoring.classify(records).where(F.col("priority") == "HIGH").select(*ALERT_COLUMNS)
+              .dropDuplicates(["Name"]))
+    await_all([_start(alerts, "parquet", f"{out}/alerts", f"{out}/_checkpoints/alerts",
+                      available_now=available_now, processing_time="10 seconds")])
+    return f"{out}/alerts"
+
+
+def run_model_scoring(envelopes: DataFrame, model: PipelineModel, out_root: str,
+                      topic: str = TOPIC_SINGLE, available_now: bool = True) -> str:
+    """Score accepted messages with a fitted model as they arrive.  Returns the scores' folder."""
+    out = out_root.rstrip("/")
+    records = ingest.normalize_records(envelopes.where(F.col("topic") == topic))
+    scored = models.predict(model, records).select(*SCORED_COLUMNS)
+    await_all([_start(scored, "parquet", f"{out}/scored", f"{out}/_checkpoints/scored",
+                      available_now=available_now, processing_time="10 seconds")])
+    return f"{out}/scored"
 
 
 def final_window_versions(updates: DataFrame) -> DataFrame:

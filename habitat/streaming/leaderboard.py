@@ -1,0 +1,52 @@
+"""The colonisation leaderboard, kept up to date as batches of messages arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from habitat.operators import ingest, ranking, scoring
+
+BOARD_COLUMNS = ("Name", "score_colonisation", "potentiel_colonisation", "kafka_timestamp")
+
+
+def newest_planets(current: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """The table of current planets after more records have arrived.  An older
+    record that arrives late replaces nothing."""
+    known = arrived if current is None else current.unionByName(arrived, allowMissingColumns=True)
+    return ingest.latest_record_per_name(known).drop("versions")
+
+
+def board(planets: DataFrame, size: int = 10) -> DataFrame:
+    """The best planets by colonisation score, ties by name."""
+    order = [F.col("score_colonisation").desc(), F.col("Name").asc()]
+    top = ranking.top_k(scoring.with_colonisation_score(planets), order, size, BOARD_COLUMNS)
+    return top.withColumnRenamed("position", "rang")
+
+
+def replay_board(records: DataFrame, arrivals: DataFrame, out: str, size: int = 10) -> DataFrame:
+    """The board after every batch.
+
+    ``records`` are normalised; ``arrivals`` gives the batch of a topic, partition
+    and offset.  Records without one come last.  Under the new folder ``out``, the
+    records are stored by batch, and each batch turns the stored table of current
+    planets into the next one, so that its cost depends on the planets, not on all
+    earlier messages."""
+    spark = records.sparkSession
+    last = arrivals.agg(F.coalesce(F.max("batch") + 1, F.lit(0)).alias("n")).first()["n"]
+    placed = records.join(arrivals, ["topic", "partition", "offset"], "left").withColumn(
+        "batch", F.coalesce("batch", F.lit(last)).cast("bigint"))
+    placed.write.partitionBy("batch").parquet(f"{out}/arrived")
+    arrived = spark.read.schema(placed.schema).parquet(f"{out}/arrived")
+    batches = sorted(r["batch"] for r in arrived.select("batch").distinct().collect())
+    current = None
+    for batch in batches:
+        new = arrived.where(F.col("batch") == batch).drop("batch", "timestamp_reception")
+        newest_planets(current, new).write.parquet(f"{out}/current/{batch}")
+        current = spark.read.parquet(f"{out}/current/{batch}")
+        board(current, size).write.parquet(f"{out}/boards/batch={batch}")
+    columns = "rang int, Name string, score_colonisation int, potentiel_colonisation string, kafka_timestamp timestamp"
+    if not batches:
+        return spark.createDataFrame([], f"batch bigint, {columns}")
+    boards = spark.read.schema(f"{columns}, batch bigint").parquet(f"{out}/boards")
+    return boards.select("batch", "rang", *BOARD_COLUMNS)
