@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from habitat.operators import filters, history, ingest, profiles, summaries
 from habitat.operators.windows import window_stats
 from habitat.schemas import PLANET_FIELDS, TOPIC_BULK
-from habitat.session import ensure_checkpoint_dir
+from habitat.session import ensure_checkpoint_dir, job_dir
+from habitat.sinks.files import write_parquet
 from habitat.sources.csv import read_csv_text
 from habitat.sources.tables import read_table
 
@@ -30,7 +31,13 @@ def decode_legacy_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.validate_records(_messages(spark, folder))
+    """One verdict per message; accepted records and rejected messages are stored apart."""
+    ensure_checkpoint_dir(spark)
+    out = job_dir(spark, "validate_records", folder)
+    inspected = ingest.inspect_messages(_messages(spark, folder)).checkpoint()
+    write_parquet(ingest.normalize_inspected(inspected), f"{out}/accepted", "overwrite")
+    write_parquet(ingest.rejected_messages(inspected), f"{out}/quarantine", "overwrite")
+    return inspected.select(*ingest.ENVELOPE_KEYS, "accepted", "reasons")
 
 
 def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +82,9 @@ def type_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def planet_profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    records = ingest.latest_record_per_name(ingest.normalize_records(_messages(spark, folder)))
+    ensure_checkpoint_dir(spark)
+    # Stored once, for both the board and the lookup.
+    records = ingest.latest_record_per_name(ingest.normalize_records(_messages(spark, folder))).checkpoint()
     return profiles.planet_profile(records, read_table(spark, folder, "planet_watchlist"))
 
 

@@ -78,6 +78,7 @@ def planet_statistics_run(rows: DataFrame, out_root: str, write_tables: bool = T
     sketch fences so the job scales to inputs too large for exact ranks."""
     spark = rows.sparkSession
     out = out_root.rstrip("/")
+    rows = rows.persist()
     fences = statistics.iqr_bounds_approx(rows)
     outliers = statistics.iqr_outliers(rows, fences)
     matrix = statistics.correlation_matrix(rows)
@@ -113,6 +114,7 @@ def planet_statistics_run(rows: DataFrame, out_root: str, write_tables: bool = T
         clustered = assigned.select(*PLANET_FIELDS, "cluster")
         catalog.overwrite_table(spark, clustered, "clustered_data", location=where("clustered_data"))
     selection.features.unpersist()
+    rows.unpersist()
     return summary
 
 
@@ -164,7 +166,8 @@ def ingest_monitor_report(messages: DataFrame, out_root: str) -> DataFrame:
     """Recognised messages, feed summary, temperature bands, planets with water
     that are colonisable, and per-topic counts; the report is stored as JSON."""
     out = out_root.rstrip("/")
-    records = ingest.recognised_records(messages)
+    ensure_checkpoint_dir(messages.sparkSession)
+    records = ingest.recognised_records(messages).checkpoint()
     summary = summaries.feed_summary(records)
     write_parquet(ingest.recognised_messages(messages), f"{out}/recognised_messages", "overwrite")
     write_json(summary, f"{out}/report/feed_summary")
