@@ -8,6 +8,7 @@ list items get their marks, and table cells are aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -25,6 +26,13 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style title textarea iframe noembed noframes xmp".split())  # hold no tags
 UNSEEN = set("head script style title template noscript iframe object audio video canvas svg math select datalist".split())
+# Within svg and math, "/>" closes an element, except in those that hold HTML again.
+FOREIGN = {"svg", "math"}
+HTML_AGAIN = set("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+# These never stand in svg or math, so they end one that was left open.
+HTML_ONLY = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 # Blocks, with the blank lines that browsers put around them.
 BLOCKS = dict.fromkeys(
     "address article aside body center dd details dialog div dt fieldset figcaption footer form header hgroup html "
@@ -39,7 +47,8 @@ IMPLIED_ENDS = {
     "caption": {"tr", "tbody", "thead"},
 }
 BORDERS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}} | dict.fromkeys(
-    ("td", "th", "tr", "thead", "tbody", "tfoot", "caption"), {"table"}) | {"p": {"td", "th", "li", "button", "table"}}
+    ("td", "th", "tr", "thead", "tbody", "tfoot", "caption"), {"table"}) | {
+        "p": {"td", "th", "li", "button", "table", "foreignobject"}}
 
 
 @dataclass
@@ -47,6 +56,7 @@ class Element:
     tag: str
     hidden: bool = False
     pre: bool = False
+    foreign: bool = False  # holds svg or math elements
     start: int = 1
     span: int = 1
     # Running text as strings, finished blocks as (text, blank lines around).  Inline elements share their parent's.
@@ -161,19 +171,17 @@ def visible_text(html: str) -> str:
     """The text that a page shows."""
     root = Element("")
     stack, at = [root], 0
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements in the stack, by tag
 
     def end(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
+            places[element.tag].pop()
             close(element, stack[-1])
 
     def innermost(tag: str, border: set[str]) -> int:
-        for depth in range(len(stack) - 1, max(0, len(stack) - 200), -1):
-            if stack[depth].tag == tag:
-                return depth
-            if stack[depth].tag in border:
-                return 0
-        return 0
+        depth = places[tag][-1] if places[tag] else 0
+        return 0 if depth and any(places[b] and places[b][-1] > depth for b in border) else depth
 
     while at < len(html):
         m = TOKEN.match(html, at)
@@ -184,28 +192,34 @@ def visible_text(html: str) -> str:
                 end(depth)
         elif m[2]:
             tag = m[2].lower()
+            if top.foreign and tag in HTML_ONLY:
+                while stack[-1].foreign:
+                    end(len(stack) - 1)
             for name in [n for n, ends in IMPLIED_ENDS.items() if tag in ends]:
                 if depth := innermost(name, BORDERS.get(name, set()) - {name}):
                     end(depth)
             top = stack[-1]
             if tag == "br" and not top.hidden:
                 top.content.append("\0")
-            if tag in VOID and tag != "hr":
+            foreign = top.foreign or tag in FOREIGN
+            if tag in VOID and tag != "hr" and not foreign or foreign and m[3].endswith("/"):
                 continue
             own = attributes(m[3]) if m[3] and not m[3].isspace() else {}
             hidden = top.hidden or tag in UNSEEN or "hidden" in own or bool(INVISIBLE.search(own.get("style", "")))
             inline = tag not in BLOCKS and not hidden
-            element = Element(tag, hidden, top.pre or tag in ("pre", "textarea"), number(own.get("start"), -10**8, 10**8),
-                              number(own.get("colspan"), 1, 100), top.content if inline else [])
+            element = Element(tag, hidden, top.pre or tag in ("pre", "textarea"), foreign and tag not in HTML_AGAIN,
+                              number(own.get("start"), -10**8, 10**8), number(own.get("colspan"), 1, 100),
+                              top.content if inline else [])
             if tag == "hr":
                 close(element, top)
                 continue
-            if tag in RAW:
+            if tag in RAW and not foreign:
                 ending = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                 if not hidden:
                     element.content.append(unescape(html[at:ending.start() if ending else len(html)]))
                 at = ending.end() if ending else len(html)
                 continue
+            places[tag].append(len(stack))
             stack.append(element)
         elif not top.hidden and not (m[0].startswith("<") and len(m[0]) > 1):
             top.content.append(unescape(m[0]).replace("\0", ""))

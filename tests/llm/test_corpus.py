@@ -217,6 +217,15 @@ def test_pages_are_laid_out(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("a<svg>" + "<path d='M0 0'/>" * 300 + "</svg>b", "ab"), ("a<svg>" + "<g>" * 300 + "</svg>b", "ab"),
+    ("a<svg><style/><title/><path/></svg>b", "ab"), ("a<svg/>b<math/>c", "abc"),
+    ("a<svg><path><div>b</div>", "a\nb"), ("<div hidden>" + "<i>" * 300 + "x</div>b", "b"),
+])
+def test_text_after_drawings_is_kept(html, text):
+    assert html_text.visible_text(html) == text
+
+
 def test_deep_and_broken_pages_end():
     assert html_text.visible_text("<div>" * 3000 + "x") == "x"
     assert html_text.visible_text("<a href='" * 2000) is not None
