@@ -29,6 +29,7 @@ FEW = 500_000  # revisits, of 16 bytes each, that are sent to all tasks; more ar
 PER_FILE = 20_000  # records
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+EMPTY = gzip.compress(b"", mtime=0)
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -74,11 +75,13 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     def work(batch: pa.RecordBatch):
         for part in slices(batch, 2):
-            made = [record(i, u, (b or "").encode(), r, date)[:-1] for i, u, b, r in zip(*part.to_pydict().values())]
+            made = [record(i, u, (b or "").encode(), r, date) for i, u, b, r in zip(*part.to_pydict().values())]
+            made = [(m + EMPTY if m[-1] else m)[:-1] for m in made]
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary()).view(pa.string())], ["value"])
 
     # A member ends with its size, whose last byte is zero below 16 MB; written
     # as the line separator, it lets the text writer put members side by side.
+    # An empty member, which always ends with zero, follows a larger one.
     lines = map_rows(rows.join(known, "id", "left").select("id", "url", "body", "refers_to"), work, "value string")
     lines.write.option("lineSep", "\0").option("maxRecordsPerFile", PER_FILE).text(folder)
 
@@ -126,8 +129,11 @@ def salvage(data: bytes) -> Iterator[Found]:
                 plain = member.decompress(data[at:])
                 if not member.eof:
                     raise ValueError("cut-off member")
-                headers, block, _ = parse(plain, 0)
                 end = len(data) - len(member.unused_data)
+                if not plain:  # an empty member holds no record
+                    at = end
+                    continue
+                headers, block, _ = parse(plain, 0)
             else:
                 headers, block, end = parse(data, at)
         except (ValueError, zlib.error) as error:

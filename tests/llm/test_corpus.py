@@ -184,7 +184,7 @@ def test_top_products_match_brute_force(spark, monkeypatch):
 def test_archives_round_trip(spark, tmp_path):
     body = "<p>" + "same " * 40
     pages = [(1, "http://a.example/x y", body), (2, None, body), (3, "u", "tiny"), (4, "u", "tiny"), (5, "u", None),
-             (6, "u", "WARC/1.1\r\n\r\n" * 20), (0, "u", "é" * 9000)]
+             (6, "u", "WARC/1.1\r\n\r\n" * 20), (0, "u", "é" * 9000), (7, "u", "large " * 2_800_000), (8, "u", "last")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))
     got = {r.page_id: r for r in warc.read_archives(spark, str(tmp_path / "w"), with_payload=True).collect()}
     assert len(got) == len(pages) and all(r.problem is None for r in got.values())
