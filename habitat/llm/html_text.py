@@ -25,7 +25,8 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style title textarea iframe noembed noframes xmp".split())  # hold no tags
-UNSEEN = set("head script style title template noscript iframe object audio video canvas svg math select datalist".split())
+UNSEEN = set("head script style title template noscript iframe object audio video canvas datalist".split())
+UNDRAWN = set("defs symbol metadata desc annotation annotation-xml".split())  # within svg and math
 # Within svg and math, "/>" closes an element, except in those that hold HTML again.
 FOREIGN = {"svg", "math"}
 HTML_AGAIN = set("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
@@ -33,6 +34,11 @@ HTML_AGAIN = set("foreignobject desc title mi mo mn ms mtext annotation-xml".spl
 HTML_ONLY = set(
     "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta "
     "nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+# Parts of a formula or drawing that stand apart from the text around them.
+APART = set("text foreignobject mfrac mtd".split())
+# A new part of a table belongs to the nearest of these, whatever else was left open there.
+SECTIONS = ("thead", "tbody", "tfoot")
+HOLDERS = {"td": ("tr",), "th": ("tr",), "tr": ("table", *SECTIONS)} | dict.fromkeys((*SECTIONS, "caption"), ("table",))
 # Blocks, with the blank lines that browsers put around them.
 BLOCKS = dict.fromkeys(
     "address article aside body center dd details dialog div dt fieldset figcaption footer form header hgroup html "
@@ -40,13 +46,13 @@ BLOCKS = dict.fromkeys(
     "blockquote dl figure h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split(), 1)
 # An element on the left ends when one on the right opens, unless a border stands between.
 IMPLIED_ENDS = {
-    "p": {t for t in BLOCKS if t not in ("html", "body")}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+    "p": {t for t in BLOCKS if t not in ("html", "body", "option")}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
     "option": {"option", "optgroup"}, "td": {"td", "th", "tr", "tbody", "thead", "tfoot"},
     "th": {"td", "th", "tr", "tbody", "thead", "tfoot"}, "tr": {"tr", "tbody", "thead", "tfoot"},
     "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "tfoot": {"tbody"}, "head": {"body"},
-    "caption": {"tr", "tbody", "thead"},
+    "caption": {"tr", "tbody", "thead"}, "select": {"select", "input", "textarea"},
 }
-BORDERS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}} | dict.fromkeys(
+BORDERS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}, "select": {"table"}} | dict.fromkeys(
     ("td", "th", "tr", "thead", "tbody", "tfoot", "caption"), {"table"}) | {
         "p": {"td", "th", "li", "button", "table", "foreignobject"}}
 
@@ -63,6 +69,9 @@ class Element:
     content: list = field(default_factory=list)
     rows: list = field(default_factory=list)  # of a table: cells, each with its span
     items: int = 0
+    own: dict[str, str] = field(default_factory=dict)  # attributes
+    mute: bool = False  # a drawing, which shows only the text of some elements in it
+    options: list | None = None  # of the select around: text and attributes
 
 
 def attributes(text: str) -> dict[str, str]:
@@ -136,21 +145,39 @@ def align(rows: list[list[tuple[str, int]]]) -> str:
     return "\n".join(out)
 
 
+def choose(select: Element, parent: Element) -> None:
+    """Show all options of a list box, but only the chosen one of a drop-down list."""
+    options = select.options or []
+    if "multiple" in select.own or number(select.own.get("size"), 1, 2) > 1:
+        parent.content += [(text, 0) for text, _ in options]
+        return
+    chosen = [text for text, own in options if "selected" in own][-1:]
+    parent.content += [f" {text} " for text in chosen or [text for text, own in options if "disabled" not in own][:1]]
+
+
 def close(element: Element, parent: Element) -> None:
     """Lay out a finished element and hand it to the one around it."""
     tag = element.tag
+    if tag == "select" and not element.hidden:
+        choose(element, parent)
+    if tag in APART and not element.hidden and parent.foreign:
+        parent.content.append(" ")
     if element.hidden or tag not in BLOCKS:
         return
     text = lay_out(element.content, element.pre)
+    if tag == "option" and element.options is not None:
+        element.options.append((element.own.get("label") or text, element.own))
+        return
     if tag in ("td", "th") and parent.tag == "tr":
         parent.rows.append((text, element.span))
         return
     if tag == "tr" and element.rows:
-        if parent.tag in ("table", "thead", "tbody", "tfoot"):
+        if parent.tag in ("table", *SECTIONS):
             parent.rows.append(element.rows)
+            parent.content.append((text, 0))  # what stands beside the cells comes before the table
             return
-        text = align([element.rows])
-    if tag in ("thead", "tbody", "tfoot") and parent.tag == "table":
+        text = "\n".join(x for x in (text, align([element.rows])) if x)
+    if tag in SECTIONS and parent.tag == "table":
         parent.rows += element.rows
         parent.content += element.content
         return
@@ -198,6 +225,8 @@ def visible_text(html: str) -> str:
             for name in [n for n, ends in IMPLIED_ENDS.items() if tag in ends]:
                 if depth := innermost(name, BORDERS.get(name, set()) - {name}):
                     end(depth)
+            if depth := max((innermost(t, {"table"} - {t}) for t in HOLDERS.get(tag, ())), default=0):
+                end(depth + 1)
             top = stack[-1]
             if tag == "br" and not top.hidden:
                 top.content.append("\0")
@@ -205,11 +234,14 @@ def visible_text(html: str) -> str:
             if tag in VOID and tag != "hr" and not foreign or foreign and m[3].endswith("/"):
                 continue
             own = attributes(m[3]) if m[3] and not m[3].isspace() else {}
-            hidden = top.hidden or tag in UNSEEN or "hidden" in own or bool(INVISIBLE.search(own.get("style", "")))
-            inline = tag not in BLOCKS and not hidden
+            hidden = top.hidden or tag in UNSEEN or top.foreign and tag in UNDRAWN or "hidden" in own or bool(INVISIBLE.search(own.get("style", "")))
+            inline = tag not in BLOCKS and tag != "select" and not hidden
+            if inline and top.foreign and (tag in APART or top.tag == "mfrac"):
+                top.content.append(" ")
             element = Element(tag, hidden, top.pre or tag in ("pre", "textarea"), foreign and tag not in HTML_AGAIN,
                               number(own.get("start"), -10**8, 10**8), number(own.get("colspan"), 1, 100),
-                              top.content if inline else [])
+                              top.content if inline else [], own=own, options=[] if tag == "select" else top.options)
+            element.mute = tag == "svg" or top.mute and tag not in ("text", "foreignobject")
             if tag == "hr":
                 close(element, top)
                 continue
@@ -221,7 +253,7 @@ def visible_text(html: str) -> str:
                 continue
             places[tag].append(len(stack))
             stack.append(element)
-        elif not top.hidden and not (m[0].startswith("<") and len(m[0]) > 1):
+        elif not top.hidden and not top.mute and not (m[0].startswith("<") and len(m[0]) > 1):
             top.content.append(unescape(m[0]).replace("\0", ""))
     end(1)
     return lay_out(root.content, False)

@@ -226,6 +226,20 @@ def test_text_after_drawings_is_kept(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<table><tr><td>a</td><form><td>b</td></form></tr></table>", "a  b"),
+    ("<table><tr><td>a</td><a href=x><td>b</td></a></tr></table>", "a  b"),
+    ("<table><tr><td>a</td>beside<td>b</table>", "beside\na  b"),
+    ("<table><tr><td>1</td></tr><form><tr><td>2</td></tr></form></table>", "1\n2"),
+    ("x <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>tex</annotation></math>", "x a=2"),
+    ("<svg><title>t</title><text>Jan</text><text>Feb</text><defs><text>d</text></defs></svg>", "Jan Feb"),
+    ("<p>Size <select><option>S<option selected>M</select> left", "Size M left"),
+    ("<select><option disabled>pick<option>S<option>M</select>", "S"), ("<select multiple><option>a<option>b</select>", "a\nb"),
+])
+def test_text_in_tables_drawings_and_lists_is_kept(html, text):
+    assert html_text.visible_text(html).strip() == text
+
+
 def test_deep_and_broken_pages_end():
     assert html_text.visible_text("<div>" * 3000 + "x") == "x"
     assert html_text.visible_text("<a href='" * 2000) is not None
