@@ -240,6 +240,15 @@ def test_text_in_tables_drawings_and_lists_is_kept(html, text):
     assert html_text.visible_text(html).strip() == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("""<p class="a"">first</p><p class="b"">second</p>""", "first\n\nsecond"),
+    ("""<p class='a''>first</p><p "b>second</p>""", "first\n\nsecond"), ("""<a title = "x > y" b='>'>z</a>""", "z"),
+    ("""<a href="x>y</a>""", "y"), ("""<p title="a"hidden>no</p><p title=it's>yes""", "yes"),
+])
+def test_stray_quotes_end_with_their_tag(html, text):
+    assert html_text.visible_text(html) == text
+
+
 def test_deep_and_broken_pages_end():
     assert html_text.visible_text("<div>" * 3000 + "x") == "x"
     assert html_text.visible_text("<a href='" * 2000) is not None
