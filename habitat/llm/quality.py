@@ -15,13 +15,22 @@ from habitat.llm.arrow import free_name
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 
-# The commonest function words of English, German, French and Spanish, as they
-# stand in running text.
+SIGNS = ".,;:!?\"'()[]«»“”„‘’¿¡"
+# All but the letters of scripts other than Latin, and all but those written without spaces.
+NOT_OTHER_LETTERS = r"[\P{L}\p{IsLatin}]+"
+NOT_UNSPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
+
+# The commonest function words of languages in Latin script, in small letters.
 STOP_WORDS = [
     "the", "of", "and", "to", "a", "in", "is", "that", "for", "it", "was", "on", "with", "be",
     "der", "die", "und", "den", "von", "das", "zu", "mit", "sich", "des", "auf", "ist", "nicht",
     "de", "la", "le", "et", "les", "en", "un", "du", "une", "que", "pour", "est", "dans",
     "el", "y", "los", "del", "se", "las", "por", "su", "con", "no", "una", "para", "es",
+    "il", "di", "che", "non", "per", "sono", "gli", "della", "e", "o", "os", "um", "uma", "não", "com", "em", "do", "da",
+    "het", "een", "van", "dat", "niet", "op", "zijn", "voor", "i", "w", "z", "na", "się", "nie", "jest", "że", "je", "že",
+    "och", "att", "det", "som", "på", "är", "og", "er", "til", "av", "af", "ja", "ei", "että", "oli", "az", "és",
+    "hogy", "nem", "egy", "și", "nu", "din", "este", "ve", "bir", "bu", "için", "ile", "yang", "dan", "dengan", "untuk",
+    "và", "của", "là", "có", "không", "được", "các", "một",
 ]
 
 
@@ -34,12 +43,13 @@ class Rule:
     whole: str
     least: float = 0.0
     most: float = float("inf")
+    unless: str | None = None  # letters that the rule can't judge; it is left out where they are over half of the text
 
 
 RULES = (
-    Rule("mean_word_length", "word_chars", "n_words", 2.5, 12.0),
+    Rule("mean_word_length", "word_chars", "n_words", 2.5, 12.0, unless="n_unspaced"),
     Rule("symbols_per_word", "n_symbols", "n_words", most=0.1),
-    Rule("stop_word_share", "n_stop_words", "n_words", least=0.04),
+    Rule("stop_word_share", "n_stop_words", "n_words", least=0.04, unless="n_other_letters"),
     Rule("repeated_line_share", "n_dup_lines", "n_lines", most=0.5),
 )
 MIN_WORDS = 50
@@ -73,7 +83,10 @@ def measure(docs: DataFrame, text: str = "text", name: str = "quality") -> DataF
     A word is a run of characters other than space and U+0009-U+000D.
     ``n_repeat_words`` counts the words inside three-word windows that occur
     twice or more in the text; ``n_dup_lines`` the lines that hold a word and
-    equal an earlier line.  A null text counts as one without words, which has
+    equal an earlier line.  Stop words are known for the larger languages in Latin
+    script.  A text mostly in another script needs none, and one in a script
+    without spaces may have words of any length, but both need ``MIN_WORDS``
+    words; a language in Latin script that shares no stop words is not kept.  A null text counts as one without words, which has
     too few words to be kept.  Equal rows get equal results, other columns pass
     through, and a column already called ``name`` is replaced.
     """
@@ -94,6 +107,12 @@ def measure(docs: DataFrame, text: str = "text", name: str = "quality") -> DataF
     )
     step = step.withColumn(windows, F.when(
         rest > 3, F.sort_array(F.slice(triples, 1, F.greatest(rest - 2, F.lit(0))))))
+    def letters(others: str) -> Column:
+        """Letters left without ``others``; counted only where long characters are many enough for over half of the text."""
+        long = F.octet_length(body) - F.length(body)
+        return F.when(2 * long > F.length(F.array_join(w, "")), F.length(F.regexp_replace(body, others, ""))).otherwise(
+            F.lit(0)).cast("long")
+
     measures = {
         "n_words": rest.cast("long"),
         "word_chars": F.length(F.array_join(w, "")).cast("long"),
@@ -101,7 +120,9 @@ def measure(docs: DataFrame, text: str = "text", name: str = "quality") -> DataF
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "n_repeat_words": F.coalesce(_covered_words(F.col(windows)), F.lit(0).cast("long")),
-        "n_stop_words": F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).cast("long"),
+        "n_stop_words": F.size(F.filter(w, lambda x: F.lower(F.btrim(x, F.lit(SIGNS))).isin(STOP_WORDS))).cast("long"),
+        "n_other_letters": letters(NOT_OTHER_LETTERS),
+        "n_unspaced": letters(NOT_UNSPACED),
     }
     # Exploding a single struct keeps later filters from repeating the work above for each use of a measure.
     step = step.select(*step.columns, F.explode(F.array(F.struct(
@@ -117,6 +138,8 @@ def _verdicts(q: Column, measures: list[str]) -> Column:
     kept = ~base_failed
     for r in RULES:
         within = shares[r.name].between(r.least, r.most) if r.most < float("inf") else shares[r.name] >= r.least
+        if r.unless:
+            within = within | (2 * q[r.unless] > q["word_chars"])
         kept = kept & F.coalesce(within, F.lit(False))
     return F.struct(*(q[n].alias(n) for n in measures), *(c.alias(n) for n, c in shares.items()),
                     base_failed.alias("base_failed"), kept.alias("kept"))

@@ -53,6 +53,19 @@ def test_quality_measures_match_a_plain_count(docs):
     assert quality.measure(docs.limit(0)).count() == 0
 
 
+def test_clean_texts_of_other_languages_are_kept(spark):
+    texts = {  # made up for the test; a number after every two words keeps them from repeating
+        "ru": "дом стоит у реки рядом лес", "el": "το σπίτι είναι κοντά στο ποτάμι", "ar": "البيت قريب من النهر",
+        "zh": "房子在河边旁边有一片安静的小树林 那里的人们每天早上都去散步", "pl": "dom nie jest daleko od rzeki",
+        "caps": "THE HOUSE STANDS NEAR", "list": "pump valve pipe steel"}
+    rows = []
+    for name, text in texts.items():
+        words = text.split() * 30
+        rows.append((name, " ".join(f"{a} {b} {n}" for n, (a, b) in enumerate(zip(words[::2], words[1::2])))))
+    got = {r["doc_id"] for r in quality.keep_good(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == set(texts) - {"list"}
+
+
 def test_encoding_equals_the_library_and_decodes_back(docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     got = by_id(bpe.encode_documents(docs, with_ids=True))
