@@ -102,7 +102,8 @@ def _runs(texts: DataFrame, gram: int) -> DataFrame:
                     pa.array(ids[text]), pa.array(own.astype(np.int64)), pa.array(windows.astype(np.int64)), pa.array(twice)], names)
 
     runs = map_rows(texts, work, ", ".join(f"{n} long" for n in names[:-1]) + ", twice boolean")
-    repeated = (F.col("copies") > 1) | (F.col("twice") & F.lit(gram == LENGTH))
+    # A gram as long as a window is one, so different runs under it hold equal windows.
+    repeated = (F.col("copies") > 1) | ((F.col("twice") | (F.col("kinds") > 1)) & F.lit(gram == LENGTH))
     alike, filed = Window.partitionBy("gram", "run"), Window.partitionBy("gram")
     return (
         runs.withColumn("nth", F.row_number().over(alike.orderBy("id", "start")))

@@ -21,7 +21,7 @@ WORDS = [f"w{n}" for n in range(400)]
 LONG = " ".join(WORDS)
 ODD = [None, "", " ", "a", "\n\n", "x" * 3000, LONG, LONG, LONG.replace("w7 ", "changed "), "For " * 900,
        "é ü\t日本\x00 \x1f end", "the cat sat on the mat\nthe cat sat on the mat\n the dog", LONG[::-1],
-       LONG[:500] + " tail " + LONG[900:1500], "<|endoftext|> # * $ % & | < >", "  two   spaces \r\n x  "]
+       LONG[:500] + " tail " + LONG[900:1500], "<|endoftext|> # * $ % & | < >", "  two   spaces \r\n x  ", "-" * 200, "-" * 250]
 
 
 @pytest.fixture(scope="module")
