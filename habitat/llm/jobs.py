@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitat.llm import (bpe, html_text, near_duplicates, packing, quality, repeats, shards, toxicity, vector_search,
-                         warc)
+from habitat.llm import (bpe, html_text, importance, near_duplicates, packing, quality, repeats, shards, toxicity,
+                         vector_search, warc)
 from habitat.sources.tables import read_table
 
 N_SHARDS = 8
@@ -70,3 +70,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shards.assign_shards(read_table(spark, folder, "documents"), N_SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts."""
+    return importance.draw_similar(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
