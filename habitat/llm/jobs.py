@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitat.llm import (bpe, html_text, importance, near_duplicates, packing, quality, repeats, shards, toxicity,
-                         vector_search, warc)
+from habitat.llm import (bpe, html_text, importance, language_model, lexical_search, near_duplicates, packing, quality,
+                         repeats, shards, toxicity, vector_search, warc)
 from habitat.sources.tables import read_table
 
 N_SHARDS = 8
@@ -75,3 +75,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A quarter of the documents, drawn for their likeness to the benchmark texts."""
     return importance.draw_similar(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a model of six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    return language_model.score_documents(docs, language_model.held_out("doc_id"))
