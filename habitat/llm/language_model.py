@@ -15,12 +15,12 @@ is made for comparison, take the same way.
 from __future__ import annotations
 
 import itertools
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from habitat.llm.arrow import slices
 
 ORDER = 5  # bytes of context
 SLICE = 32_000_000  # bytes of text whose strings are listed together
-CHUNK = 4_000_000  # bytes whose contexts are held at a time
+CHUNK = 1_000_000  # bytes whose contexts are held at a time
 STRINGS = 500_000  # distinct strings that are predicted in one task, about
 
 # Bytes that UTF-8 never uses: what stands before a text, and its end.
@@ -76,9 +76,9 @@ def _store(docs: DataFrame, known: Column, key: str, text: str) -> DataFrame:
     return docs.select(key, F.coalesce(known, F.lit(False)).alias("known"), text).mapInArrow(work, schema)
 
 
-def _bodies(table: pa.Table | pa.RecordBatch) -> list[bytes]:
-    return [pa.decompress(body.as_buffer(), size, "zstd", asbytes=True) if size else b""
-            for size, body in zip(table.column("length").to_pylist(), table.column("body"))]
+def _bodies(table: pa.Table | pa.RecordBatch) -> Iterator[bytes]:
+    for size, body in zip(table.column("length").to_pylist(), table.column("body")):
+        yield pa.decompress(body.as_buffer(), size, "zstd", asbytes=True) if size else b""
 
 
 def _chunks(bodies: list[bytes]) -> Iterator[slice]:
@@ -98,24 +98,25 @@ def _per_slice(stored: DataFrame, name: str, kind: str, count: Callable) -> Data
             _, known, bodies = zip(*group)
             keys, counts = count(known, bodies)
             for k in range(0, len(keys), 100_000):
-                some = pa.array(keys[k:k + 100_000])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(some), number)), some, pa.array(counts[k:k + 100_000], pa.int64())],
-                    ["slice", name, "n"])
+                some = keys[k:k + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), number)), some, counts[k:k + 100_000]],
+                                                 ["slice", name, "n"])
 
     return stored.mapInArrow(work, f"slice long, {name} {kind}, n long")
 
 
-def count_words(known: list[bool], bodies: list[bytes]) -> tuple[list[bytes], list[int]]:
-    """All words of the texts, with their number in known ones; an empty word is a text's end."""
-    total = Counter({b"": sum(known)})
-    for own, body in zip(known, bodies):
-        if own:
-            total.update(body.split())
-    for own, body in zip(known, bodies):
-        if not own:
-            total.update(dict.fromkeys(body.split(), 0))
-    return list(total), list(total.values())
+def split_words(bodies: list[bytes]) -> pa.ListArray:
+    """The words of each text and an empty one for its end."""
+    return pc.split_pattern(pa.array([b + b" " if b else b for b in bodies], pa.binary()), " ")
+
+
+def count_words(known: list[bool], bodies: list[bytes]) -> tuple[pa.Array, pa.Array]:
+    """All distinct words of the texts, with their number in known ones."""
+    learnt = split_words([b for own, b in zip(known, bodies) if own]).flatten().value_counts()
+    words, counts = learnt.field(0), learnt.field(1)
+    other = split_words([b for own, b in zip(known, bodies) if not own]).flatten().unique()
+    other = other.filter(pc.invert(pc.is_in(other, words)))
+    return pa.concat_arrays([words, other]), pa.concat_arrays([counts, pa.array(np.zeros(len(other), np.int64))])
 
 
 def context_strings(bodies: list[bytes]) -> np.ndarray:
@@ -127,7 +128,7 @@ def context_strings(bodies: list[bytes]) -> np.ndarray:
     return out[data[ORDER:] != BEFORE[0]]
 
 
-def count_strings(known: list[bool], bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def count_strings(known: list[bool], bodies: list[bytes]) -> tuple[pa.Array, pa.Array]:
     """All distinct strings of the texts, with their number in known ones."""
     found = []
     for part in _chunks(bodies):
@@ -136,7 +137,7 @@ def count_strings(known: list[bool], bodies: list[bytes]) -> tuple[np.ndarray, n
         found.append((keys, np.bincount(place, weights, len(keys))))
     keys, counts = map(np.concatenate, zip(*found))
     place, keys = pd.factorize(keys)
-    return keys, np.bincount(place, counts, len(keys)).astype(np.int64)
+    return pa.array(keys), pa.array(np.bincount(place, counts, len(keys)).astype(np.int64))
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,22 +205,22 @@ def _predictions(strings: DataFrame) -> DataFrame:
 
 def _score_slice(texts: pa.Table, values: pa.Table) -> pa.Table:
     words = values.filter(values.column("word").is_valid())
-    counts = dict(zip(words.column("word").to_pylist(), words.column("value").to_pylist()))
+    counts = words.column("value").to_numpy()
     strings = values.filter(values.column("string").is_valid())
     place, logs = pd.Index(strings.column("string").to_numpy()), strings.column("value").to_numpy()
-    bodies, scores, known, base = _bodies(texts), [], [], []
+    bodies, scores = list(_bodies(texts)), []
     for part in _chunks(bodies):
         own = bodies[part]
         ends = np.cumsum([len(b) + 1 for b in own])
         scores.append(np.add.reduceat(logs[place.get_indexer(context_strings(own))], np.append(0, ends[:-1])))
-        for body in own:
-            n = np.array([counts[w] for w in body.split()] + [counts[b""]])
-            known.append((len(n), int(np.count_nonzero(n))))
-            base.append(float(np.log10(n + 1).sum()))
+    split = split_words(bodies)
+    n = counts[pc.index_in(split.flatten(), words.column("word")).to_numpy()]
+    first = split.offsets.to_numpy()[:-1]
     fresh = np.zeros(len(bodies), np.int64)
     fresh[0] = np.count_nonzero(words.column("fresh").to_numpy())
-    return pa.table([texts.column("key"), texts.column("known"), *map(pa.array, zip(*known)), pa.array(fresh),
-                     pa.array(base), pa.array(np.concatenate(scores))],
+    return pa.table([texts.column("key"), texts.column("known"), split.value_lengths().cast(pa.int64()),
+                     pa.array(np.add.reduceat((n > 0).astype(np.int64), first)), pa.array(fresh),
+                     pa.array(np.add.reduceat(np.log10(n + 1), first)), pa.array(np.concatenate(scores))],
                     ["key", "known", "n_tokens", "n_known", "fresh", "base", "score"])
 
 
