@@ -108,9 +108,16 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
     return bind_columns(p.select(cols))
 
 
+def may_be_legacy(value: Column) -> Column:
+    """Whether a payload can have a ``nom`` key, plain or with escaped letters.  A text
+    search, so that all other payloads need no parsing in the legacy layout."""
+    text = payload_text(value)
+    return F.coalesce(text.contains("nom") | text.contains("\\u"), F.lit(False))
+
+
 def decode_legacy_messages(envelopes: DataFrame) -> DataFrame:
     """Decode payloads in the legacy discovery layout (objects with a ``nom`` key)."""
-    p = _parsed(envelopes).where(F.col("_obj") & F.expr("variant_get(_v, '$.nom') IS NOT NULL"))
+    p = _parsed(envelopes.where(may_be_legacy(F.col("value")))).where(F.col("_obj") & F.expr("variant_get(_v, '$.nom') IS NOT NULL"))
     p = expand_fields(p, "_v", "_text", LEGACY_TYPES)
     cols: list[Column] = [F.col(c) for c in ENVELOPE_KEYS]
     cols.append(F.col("timestamp").alias("kafka_timestamp"))
@@ -173,18 +180,19 @@ def _reason_array(reasons: list[Column]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*reasons))))
 
 
-def inspect_messages(envelopes: DataFrame) -> DataFrame:
+def inspect_messages(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate each message and keep the coerced record next to its verdict.
 
     Output: envelope keys, ``kafka_timestamp``, ``accepted``, ``reasons`` (sorted,
     distinct) and the nine fields coerced as validation allows (null where the
-    field was rejected), plus the payload's ``timestamp_reception`` text.
+    field was rejected), plus the payload's ``timestamp_reception`` text and the
+    columns named in ``keep``.
     """
     types = {k: CURRENT_TYPES[k] for k in PLANET_FIELDS + ("timestamp_reception",)}
     p = expand_fields(_parsed(envelopes), "_v", "_text", types, "_clean", CURRENT_LAYOUT)
     name = Field("Name")
     typed = p.select(
-        *ENVELOPE_KEYS, "timestamp", "_obj",
+        *ENVELOPE_KEYS, *keep, "timestamp", "_obj",
         _e(name.string(), "Name"),
         _e(f"{name.missing}", "_m_Name"),
         _e(f"NOT {name.missing} AND NOT {name.is_string}", "_t_Name"),
@@ -202,7 +210,7 @@ def inspect_messages(envelopes: DataFrame) -> DataFrame:
     all_reasons = F.when(F.col("_obj"), _reason_array(reasons)).otherwise(
         F.array(F.lit(MALFORMED)))
     out = typed.select(
-        *ENVELOPE_KEYS,
+        *ENVELOPE_KEYS, *keep,
         F.col("timestamp").alias("kafka_timestamp"),
         all_reasons.alias("reasons"),
         *[F.when(F.col("_obj"), F.col(f)).alias(f) for f in PLANET_FIELDS],

@@ -113,7 +113,9 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
-    _, points = M.cross_validate(_training(spark, folder)[0])
+    """The mean AUC of every grid point; the forest fitted at the best one is stored."""
+    forest, points = M.cross_validate(_training(spark, folder)[0])
+    forest.write().overwrite().save(tuned_forest(spark, folder))
     best = max(range(len(points)), key=lambda i: (points[i][2], -i))
     return spark.createDataFrame(
         [(t, d, auc, i == best) for i, (t, d, auc) in enumerate(points)],
@@ -135,6 +137,11 @@ def _model_path(spark: SparkSession, folder: str) -> str:
     return job_dir(spark, "model", folder) + "/selected_model"
 
 
+def tuned_forest(spark: SparkSession, folder: str) -> str:
+    """The folder of the forest that cross-validation chose."""
+    return job_dir(spark, "model", folder) + "/tuned_forest"
+
+
 def stored_model(spark: SparkSession, folder: str) -> str:
     """The folder of the selected model, which is fitted and stored first if it is missing."""
     target = _model_path(spark, folder)

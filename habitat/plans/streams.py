@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from habitat.operators import filters, ingest, ranking, summaries
 from habitat.plans import models
@@ -38,7 +39,9 @@ def classified_output_report(spark: SparkSession, folder: str) -> DataFrame:
     path = _classified_folder(spark, folder)
     rows = stored_classified(spark, path)
     report = path.rsplit("/", 1)[0] + "/report"
-    write_parquet(filters.further_study_list(rows), f"{report}/further_study", "overwrite")
+    study = filters.further_study_list(rows)
+    write_parquet(study, f"{report}/further_study", "overwrite")
+    write_parquet(study.agg(F.count(F.lit(1)).alias("requires_study")), f"{report}/further_study_count", "overwrite")
     write_parquet(summaries.hourly_counts(rows), f"{report}/hourly_counts", "overwrite")
     write_parquet(ranking.top_habitable(rows), f"{report}/top_habitable", "overwrite")
     write_parquet(summaries.classified_summary(rows), f"{report}/classified_summary", "append")
@@ -60,7 +63,7 @@ def classified_summary(spark: SparkSession, folder: str) -> DataFrame:
 def stream_discovery_windows(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "stream_discovery_windows", folder)
     updates = jobs.run_discovery_windows(envelope_file_stream(spark, folder), out)
-    return jobs.final_window_versions(spark.read.parquet(updates))
+    return jobs.final_window_versions(jobs.window_updates(spark, updates))
 
 
 def stream_feed_summary(spark: SparkSession, folder: str) -> DataFrame:

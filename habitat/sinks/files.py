@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "append") -> None:
@@ -20,3 +20,16 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows as JSON lines (nulls kept), for reports read by people and tools."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch's rows as the partition ``batch_id`` of a dataset.  A batch
+    that is run again replaces its own rows, so it neither loses nor repeats any."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What batches have stored under ``path``, with ``batch_id``; no rows if there was none yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)

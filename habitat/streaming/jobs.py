@@ -8,7 +8,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from habitat.operators import ingest, models, scoring, summaries
 from habitat.operators.windows import WATERMARK, WINDOW, window_aggregates
 from habitat.functions.rules import FEATURE_FLAGS
 from habitat.schemas import PLANET_FIELDS, TOPIC_SINGLE
+from habitat.sinks.files import read_batches, write_batch
 
 CLASSIFIED_COLUMNS = (("topic", "partition", "offset") + PLANET_FIELDS + FEATURE_FLAGS
                       + ("habitability_score", "planet_class", "priority",
@@ -24,6 +25,8 @@ ALERT_COLUMNS = ("Name", "partition", "offset", "kafka_timestamp", "habitability
                  "Temperature", "Gravity")
 SCORED_COLUMNS = ("topic", "partition", "offset", "Name", "Colonisable", "prediction", "probability")
 WINDOW_KEY = ("window_start", "type", "statut")
+WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, type string, statut string, count bigint, "
+                 "avg_masse double, avg_rayon double, avg_distance double, avg_temperature double")
 
 
 def _start(df: DataFrame, fmt: str, path: str | None, checkpoint: str, mode: str = "append",
@@ -55,12 +58,16 @@ def await_all(queries: list[StreamingQuery], stop: Callable[[], bool] = lambda:
                 q.stop()
 
 
+def classify_records(records: DataFrame) -> DataFrame:
+    """Accepted records with their class, stamped with the time of processing."""
+    classified = scoring.classify(records).withColumn("processing_time", F.current_timestamp())
+    return classified.select(*CLASSIFIED_COLUMNS)
+
+
 def classify_stream(envelopes: DataFrame, topic: str = TOPIC_SINGLE) -> tuple[DataFrame, DataFrame]:
     """(classified accepted records, rejected messages with reasons)."""
     inspected = ingest.inspect_messages(envelopes.where(F.col("topic") == topic))
-    records = ingest.normalize_inspected(inspected)
-    classified = scoring.classify(records).withColumn("processing_time", F.current_timestamp())
-    return classified.select(*CLASSIFIED_COLUMNS), ingest.rejected_messages(inspected)
+    return classify_records(ingest.normalize_inspected(inspected)), ingest.rejected_messages(inspected)
 
 
 def start_classifier(envelopes: DataFrame, out_root: str, available_now: bool = True,
@@ -103,22 +110,24 @@ def start_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TO
                             console_preview: bool = False) -> list[StreamingQuery]:
     """Start storing raw legacy rows and every window update (update mode).
 
-    Each micro-batch of updates is written under its batch id with dynamic
-    partition overwrite, so a retried batch replaces itself."""
+    Each micro-batch of updates is written under its batch id, so a retried batch
+    replaces itself."""
     out = out_root.rstrip("/")
     legacy = ingest.decode_legacy_messages(envelopes.where(F.col("topic") == topic))
+    return [
+        _start(legacy, "parquet", f"{out}/raw", f"{out}/_checkpoints/raw",
+               available_now=available_now, processing_time="60 seconds"),
+        *start_window_updates(legacy, out, available_now, console_preview),
+    ]
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{out}/window_updates"))
 
+def start_window_updates(legacy: DataFrame, out: str, available_now: bool = True,
+                         console_preview: bool = False) -> list[StreamingQuery]:
+    """Start storing every window update of a legacy-discovery stream."""
     queries = [
-        _start(legacy, "parquet", f"{out}/raw", f"{out}/_checkpoints/raw",
-               available_now=available_now, processing_time="60 seconds"),
         _start(discovery_windows(legacy), "", None, f"{out}/_checkpoints/windows", mode="update",
                available_now=available_now, processing_time="60 seconds",
-               foreach_batch=write_updates),
+               foreach_batch=lambda batch, batch_id: write_batch(batch, f"{out}/window_updates", batch_id)),
     ]
     if console_preview:
         queries.append(_start(discovery_windows(legacy), "console", None,
@@ -127,6 +136,11 @@ def start_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TO
     return queries
 
 
+def window_updates(spark: SparkSession, path: str) -> DataFrame:
+    """The window updates stored under ``path``; none where no legacy message has come yet."""
+    return read_batches(spark, path, WINDOW_SCHEMA)
+
+
 def run_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPIC_SINGLE,
                           available_now: bool = True, console_preview: bool = False) -> str:
     """Run the discovery streams until they end.  Returns the window updates' folder."""
@@ -134,27 +148,55 @@ def run_discovery_windows(envelopes: DataFrame, out_root: str, topic: str = TOPI
     return f"{out_root.rstrip('/')}/window_updates"
 
 
+def start_fanout(envelopes: DataFrame, out: str, topic: str = TOPIC_SINGLE, available_now: bool = True,
+                 console_preview: bool = False) -> StreamingQuery:
+    """Start storing classified records, rejected messages and raw legacy discoveries from one read.
+
+    Every micro-batch is decoded once and kept while its datasets are written.
+    Each write replaces the batch's own partition.  A restart between two writes
+    runs the same batch again, so no dataset loses or repeats a row."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        legacy = F.when(ingest.may_be_legacy(F.col("value")), F.col("value"))
+        decoded = ingest.inspect_messages(batch.withColumn("legacy", legacy), keep=("legacy",)).persist()
+        try:
+            classified = classify_records(ingest.normalize_inspected(decoded))
+            write_batch(classified, f"{out}/classified", batch_id)
+            write_batch(ingest.rejected_messages(decoded), f"{out}/quarantine", batch_id)
+            write_batch(ingest.decode_legacy_messages(decoded.where("legacy IS NOT NULL").select(
+                *ingest.ENVELOPE_KEYS, F.col("kafka_timestamp").alias("timestamp"), F.col("legacy").alias("value"))),
+                f"{out}/raw", batch_id)
+            if console_preview:
+                classified.show(truncate=False)
+        finally:
+            decoded.unpersist()
+
+    return _start(envelopes.where(F.col("topic") == topic), "", None, f"{out}/_checkpoints/fanout",
+                  available_now=available_now, processing_time="30 seconds", foreach_batch=store)
+
+
 def run_service(envelopes: DataFrame, out_root: str, available_now: bool = False,
                 console_preview: bool = False, stop: Callable[[], bool] = lambda: False) -> DataFrame:
     """Classify messages and keep discovery windows side by side, as one service.
 
     It reads new messages until ``stop`` says so (or, with ``available_now``, until
-    it has read what is there).  A failing stream stops the others and is raised;
-    a service started again goes on from its checkpoints.  Returns the number of
+    it has read what is there).  One stream decodes each message for all stored
+    datasets; the windows, which need a watermark, are a second one that parses
+    legacy messages only.  A failing stream stops the other and is raised; a
+    service started again goes on from its checkpoints.  Returns the number of
     rows in each stored dataset."""
     spark, out = envelopes.sparkSession, out_root.rstrip("/")
     queries: list[StreamingQuery] = []
     try:
-        queries += start_classifier(envelopes, out, available_now, console_preview)
-        queries += start_discovery_windows(envelopes, out, available_now=available_now,
-                                           console_preview=console_preview)
+        queries.append(start_fanout(envelopes, out, available_now=available_now, console_preview=console_preview))
+        legacy = ingest.decode_legacy_messages(envelopes.where(F.col("topic") == TOPIC_SINGLE))
+        queries += start_window_updates(legacy, out, available_now, console_preview)
         await_all(queries, stop)
     finally:
         for q in queries:
             q.stop()
-    # Nothing but the key is read, and a dataset without files counts as empty.
+    # Nothing but the key is read.
     folders = {"classified": "classified", "quarantine": "quarantine", "raw_discoveries": "raw"}
-    counts = [spark.read.schema("topic string").parquet(f"{out}/{folder}").agg(
+    counts = [read_batches(spark, f"{out}/{folder}", "topic string").agg(
         F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("stored_rows"))
         for name, folder in folders.items()]
     return reduce(DataFrame.unionAll, counts)

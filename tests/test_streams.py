@@ -8,9 +8,12 @@ import tempfile
 import time
 from datetime import datetime
 
+import pytest
+
 from habitat.operators import ingest, scoring, summaries
 from habitat.operators.windows import window_stats
 from habitat.schemas import ENVELOPE_SCHEMA
+from habitat.sinks.files import write_batch
 from habitat.streaming import jobs
 from habitat.sources.messages import envelope_file_stream
 from tests.oracle import normalise
@@ -47,6 +50,46 @@ def test_windows_single_batch_equal_batch(spark, small_dir):
     assert normalise(final.select(*batch.columns).collect()) == normalise(batch.collect())
 
 
+def test_a_restart_between_two_writes_loses_and_repeats_nothing(spark, odd_dir, monkeypatch):
+    out = tempfile.mkdtemp(prefix="fanout-")
+    written = []
+
+    def broken(df, path, batch_id):
+        written.append(path)
+        if path.endswith("quarantine"):
+            raise RuntimeError("disk full")  # made up for the test
+        write_batch(df, path, batch_id)
+
+    monkeypatch.setattr(jobs, "write_batch", broken)
+    with pytest.raises(Exception, match="disk full"):
+        jobs.start_fanout(envelope_file_stream(spark, odd_dir), out).awaitTermination()
+    assert f"{out}/classified" in written and not os.path.exists(f"{out}/quarantine")
+    monkeypatch.undo()
+    for _ in range(2):  # the second start finds nothing new
+        jobs.start_fanout(envelope_file_stream(spark, odd_dir), out).awaitTermination()
+    env = spark.read.parquet(os.path.join(odd_dir, "planet_messages.parquet")).where("topic = 'planet_discoveries'")
+    inspected = ingest.inspect_messages(env)
+    for name, want in (("classified", inspected.where("accepted")), ("quarantine", inspected.where("NOT accepted")),
+                       ("raw", ingest.decode_legacy_messages(env))):
+        got = spark.read.parquet(f"{out}/{name}").select("partition", "offset").collect()
+        assert sorted(got) == sorted(want.select("partition", "offset").collect()), name
+
+
+def test_no_windows_without_legacy_messages(spark):
+    src, out = tempfile.mkdtemp(prefix="plain-src-"), tempfile.mkdtemp(prefix="plain-out-")
+    plain = (None, b'{"Name": "A"}', "planet_discoveries", 0, 0, datetime(2026, 3, 2), 0)  # made up for the test
+    spark.createDataFrame([plain], ENVELOPE_SCHEMA).write.parquet(f"{src}/planet_messages.parquet")
+    updates = jobs.run_discovery_windows(envelope_file_stream(spark, src), out)
+    assert jobs.final_window_versions(jobs.window_updates(spark, updates)).count() == 0
+
+
+def test_escaped_keys_are_found_in_the_legacy_layout(spark):
+    bodies = [b'{"nom": "A"}', b'{"\\u006eom": "B"}', b'{"Name": "nom"}', None]  # made up for the test
+    rows = [(None, b, "planet_discoveries", 0, i, datetime(2026, 3, 2), 0) for i, b in enumerate(bodies)]
+    found = ingest.decode_legacy_messages(spark.createDataFrame(rows, ENVELOPE_SCHEMA))
+    assert sorted(r.nom for r in found.collect()) == ["A", "B"]
+
+
 def _legacy(i: int, minute: int) -> tuple:
     # Made-up legacy message at 00:<minute>.
     body = ('{"id": "x%d", "nom": "N%d", "masse": 1.0, "type": "terrestre", "statut": "confirmée"}'
