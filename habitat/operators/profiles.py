@@ -4,6 +4,8 @@ before joining, so a popular name never multiplies rows."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +18,24 @@ def requested_names(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("requested_name").isNotNull()).select("requested_name").distinct()
 
 
-def planet_profile(records: DataFrame, requests: DataFrame, board_size: int = 10) -> DataFrame:
+def planet_profile(records: DataFrame, requests: DataFrame, board_size: int = 10,
+                   ranked: DataFrame | None = None) -> DataFrame:
     """Profile of every requested name that has a record.
 
     ``records``: one row per Name (for example the newest record per name).
-    The board is the top ``board_size`` records by colonisation score (ties by
+    ``ranked``: the records of all planets on the board, where ``records`` has
+    only some of them.  The board is the top ``board_size`` records by colonisation score (ties by
     name); off-board names get a null ``rang``."""
     scored = scoring.with_colonisation_score(scoring.with_habitability_label(records))
+    every = scored if ranked is None else scoring.with_colonisation_score(ranked)
     order = [F.col("score_colonisation").desc(), F.col("Name").asc_nulls_last()]
-    board = ranking.top_k(scored, order, board_size, ("Name",)).select(
+    board = ranking.top_k(every, order, board_size, ("Name",)).select(
         "Name", F.col("position").alias("rang"))
     names = requested_names(requests)
     found = names.join(scored, names["requested_name"] == scored["Name"])
     # At most board_size rows: a bounded broadcast.
-    ranked = found.join(F.broadcast(board), "Name", "left")
-    return ranked.select(
+    placed = found.join(F.broadcast(board), "Name", "left")
+    return placed.select(
         "requested_name", *PLANET_FIELDS[1:], "conditions_habitables", "score_colonisation",
         "potentiel_colonisation", F.col("rang").cast("int").alias("rang"))
 
@@ -40,11 +45,11 @@ def presence_audit(requests: DataFrame, raw: DataFrame, habitability: DataFrame,
     """Rows per requested name in the raw, habitability and colonisation
     datasets of a run; passes with a raw row and at least one result row."""
     names = requested_names(requests)
-    out = names
-    for label, ds in (("raw_count", raw), ("habitability_count", habitability),
-                      ("colonisation_count", colonisation)):
-        counted = ds.groupBy("Name").agg(F.count(F.lit(1)).alias(label))
-        out = out.join(counted, out["requested_name"] == counted["Name"], "left").drop("Name")
+    labels = ("raw_count", "habitability_count", "colonisation_count")
+    rows = [ds.select("Name", F.lit(label).alias("part")) for label, ds in zip(labels, (raw, habitability, colonisation))]
+    counted = reduce(DataFrame.unionAll, rows).groupBy("Name").agg(
+        *(F.count_if(F.col("part") == label).alias(label) for label in labels))
+    out = names.join(counted, names["requested_name"] == counted["Name"], "left").drop("Name")
     out = out.fillna(0, ["raw_count", "habitability_count", "colonisation_count"])
     return out.withColumn(
         "passed",

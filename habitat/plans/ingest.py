@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitat.operators import filters, history, ingest, profiles, summaries
+from habitat.operators import filters, history, ingest, summaries
 from habitat.operators.windows import window_stats
 from habitat.schemas import PLANET_FIELDS, TOPIC_BULK
 from habitat.session import ensure_checkpoint_dir, job_dir
@@ -81,13 +81,6 @@ def type_means(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.type_means(ingest.decode_legacy_messages(_messages(spark, folder)))
 
 
-def planet_profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    # Stored once, for both the board and the lookup.
-    records = ingest.latest_record_per_name(ingest.normalize_records(_messages(spark, folder))).checkpoint()
-    return profiles.planet_profile(records, read_table(spark, folder, "planet_watchlist"))
-
-
 def planet_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every planet's measured values with the period in which they were the newest known."""
     ensure_checkpoint_dir(spark)

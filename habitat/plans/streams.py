@@ -9,14 +9,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitat.operators import filters, ingest, ranking, summaries
+from habitat.operators import filters, ingest, profiles, ranking, summaries
 from habitat.plans import models
 from habitat.session import job_dir
 from habitat.sinks import runs
 from habitat.sinks.files import write_parquet
 from habitat.sources.messages import envelope_file_stream
 from habitat.sources.tables import read_table
-from habitat.streaming import jobs, leaderboard
+from habitat.streaming import arrivals, current_planets, jobs
 
 
 def _classified_folder(spark: SparkSession, folder: str) -> str:
@@ -94,7 +94,22 @@ def live_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best colonisation candidates after every batch of arrived messages."""
     records = ingest.normalize_records(read_table(spark, folder, "planet_messages"))
     out = f"{job_dir(spark, 'live_leaderboard', folder)}/{uuid.uuid4().hex}"
-    return leaderboard.replay_board(records, read_table(spark, folder, "message_arrivals"), out)
+    return arrivals.replay_board(records, read_table(spark, folder, "message_arrivals"), out)
+
+
+def current_planets_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """What every batch of arrived messages changed in the stored table of current planets."""
+    records = ingest.normalize_records(read_table(spark, folder, "planet_messages"))
+    out = f"{job_dir(spark, 'current_planets_refresh', folder)}/{uuid.uuid4().hex}"
+    return arrivals.replay_changes(records, read_table(spark, folder, "message_arrivals"), out)
+
+
+def planet_profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles of the requested planets from the table of current planets, which first takes in new messages only."""
+    root = jobs.run_current_planets(envelope_file_stream(spark, folder), job_dir(spark, "current_planets", folder))
+    requests = read_table(spark, folder, "planet_watchlist")
+    return profiles.planet_profile(current_planets.find_planets(requests, root), requests,
+                                   ranked=current_planets.read_current(spark, root))
 
 
 def type_means(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from habitat.operators.windows import WATERMARK, WINDOW, window_aggregates
 from habitat.functions.rules import FEATURE_FLAGS
 from habitat.schemas import PLANET_FIELDS, TOPIC_SINGLE
 from habitat.sinks.files import read_batches, write_batch
+from habitat.streaming import current_planets
 
 CLASSIFIED_COLUMNS = (("topic", "partition", "offset") + PLANET_FIELDS + FEATURE_FLAGS
                       + ("habitability_score", "planet_class", "priority",
@@ -202,6 +203,16 @@ def run_service(envelopes: DataFrame, out_root: str, available_now: bool = False
     return reduce(DataFrame.unionAll, counts)
 
 
+def run_current_planets(envelopes: DataFrame, out_root: str, available_now: bool = True) -> str:
+    """Keep the table of current planets up to date with all topics.  Returns its folder."""
+    out = out_root.rstrip("/")
+    root = f"{out}/current"
+    await_all([_start(envelopes, "", None, f"{out}/_checkpoints/current", available_now=available_now,
+                      processing_time="30 seconds", foreach_batch=lambda batch, batch_id: current_planets.take_in(
+                          ingest.normalize_records(batch), root, batch_id))])
+    return root
+
+
 def run_priority_alerts(envelopes: DataFrame, out_root: str, topic: str = TOPIC_SINGLE,
                         available_now: bool = True) -> str:
     """Store one alert for every planet with a record of high priority.

@@ -19,7 +19,7 @@ from habitat.plans import streams as streams_q
 from habitat.schemas import ENVELOPE_SCHEMA, PLANET_FIELDS
 from habitat.session import checkpoint_dir
 from habitat.sources.messages import envelope_file_stream
-from habitat.streaming import jobs
+from habitat.streaming import current_planets, jobs
 
 MEASURES = PLANET_FIELDS[1:]
 
@@ -139,6 +139,54 @@ def test_live_board_after_every_batch(spark, odd_dir, records):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_each_batch_lists_only_what_it_changed(spark, odd_dir, records):
+    arrivals = {(r.topic, r.partition, r.offset): r.batch for r in
+                spark.read.parquet(f"{odd_dir}/message_arrivals.parquet").collect()}
+    last = max(arrivals.values()) + 1
+    by_batch = defaultdict(list)
+    for r in records:
+        by_batch[arrivals.get((r.topic, r.partition, r.offset), last)].append(r)
+    seen, known, expected = [], {}, set()
+    for batch in sorted(by_batch):
+        seen += by_batch[batch]
+        for name, r in _newest(seen).items():
+            measures = tuple(_plain(r[m]) for m in MEASURES)
+            if known.get(name) != measures:
+                expected.add((batch, name, "updated" if name in known else "new", *measures, r.kafka_timestamp))
+                known[name] = measures
+    got = [tuple(map(_plain, r)) for r in streams_q.current_planets_refresh(spark, odd_dir).collect()]
+    assert set(got) == expected and len(got) == len(expected)
+
+
+def test_current_planets_survive_failed_and_repeated_batches(spark, records, monkeypatch):
+    root = tempfile.mkdtemp(prefix="current-")
+    schema = ingest.normalize_records(spark.createDataFrame([], ENVELOPE_SCHEMA)).schema
+    frame = spark.createDataFrame(sorted(records, key=lambda r: (r.topic, r.partition, r.offset))[:200], schema)
+    first, second = frame.where("offset % 2 = 0"), frame.where("offset % 2 = 1")
+
+    def now():
+        return sorted(map(repr, current_planets.read_current(spark, root).collect()))
+
+    current_planets.take_in(first, root, 0, buckets=8)
+    before = now()
+    merge = current_planets._merge
+    fail = F.udf(lambda name: 1 // 0, "string")  # made up for the test: the write breaks off
+    monkeypatch.setattr(current_planets, "_merge", lambda *a: merge(*a).withColumn("source", fail("Name")))
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        current_planets.take_in(second, root, 1)
+    assert now() == before
+    monkeypatch.undo()
+    current_planets.take_in(second, root, 1)
+    after = now()
+    assert after != before and len(after) == frame.select("Name").distinct().count()
+    for batch in (0, 1):
+        current_planets.take_in(first, root, batch)
+    assert now() == after
+    name = frame.first().Name
+    some = current_planets.find_planets(spark.createDataFrame([(name,), (None,)], "requested_name string"), root)
+    assert name in {r.Name for r in some.collect()} and some.count() < len(after)
+
+
 def test_one_alert_per_highly_habitable_planet(spark, odd_dir):
     env = spark.read.parquet(f"{odd_dir}/planet_messages.parquet").where("topic = 'planet_discoveries'")
     high = scoring.classify(ingest.normalize_records(env)).where("priority = 'HIGH'").select(

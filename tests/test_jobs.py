@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from habitat.operators import ingest, ranking, summaries
@@ -65,3 +66,18 @@ def test_catalog_table_survives_a_forgetful_catalog(spark):
     spark.sql("DROP TABLE planet_discoveries.raw_data_check")
     catalog.overwrite_table(spark, df.union(df), "raw_data_check", location=where)
     assert spark.table("planet_discoveries.raw_data_check").count() == 2
+
+
+def test_a_failed_write_leaves_the_old_rows_readable(spark):
+    from habitat.sinks import catalog
+
+    where = tempfile.mkdtemp(prefix="catalog-")
+    df = spark.range(5)
+    catalog.overwrite_table(spark, df, "failed_write_check", location=where)
+    fail = F.udf(lambda i: i // (i - 3), "bigint")  # made up for the test: the write breaks off
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        catalog.overwrite_table(spark, df.select(fail("id").alias("id")), "failed_write_check", location=where)
+    table = f"{catalog.DATABASE}.failed_write_check"
+    assert spark.table(table).count() == 5
+    catalog.overwrite_table(spark, df.where("id < 2"), "failed_write_check", location=where)
+    assert spark.table(table).count() == 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from habitat.plans import ingest, snapshot
+from habitat.plans import ingest, snapshot, streams
 
 
 def _plan(df) -> str:
@@ -21,7 +21,7 @@ def test_top_k_is_take_ordered_with_pushed_run_filter(spark, small_dir, query):
 
 @pytest.mark.parametrize("query", [snapshot.basic_stats, snapshot.correlation_matrix,
                                    snapshot.value_counts, ingest.validate_records,
-                                   ingest.planet_profile_lookup, ingest.feed_summary])
+                                   streams.planet_profile_lookup, ingest.feed_summary])
 def test_no_python_evaluation(spark, small_dir, query):
     plan = _plan(query(spark, small_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan

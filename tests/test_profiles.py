@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from habitat.plans import ingest as ingest_q
+from habitat.plans import streams as streams_q
 from tests import brute_force as B
 from tests.oracle import normalise
 
@@ -67,7 +68,7 @@ def test_planet_profile_lookup(spark, request, which):
     board = sorted(newest, key=lambda n: (-_score(newest[n]), n))[:10]
     watch = pq.read_table(os.path.join(folder, "planet_watchlist.parquet")).to_pylist()
     names = {w["requested_name"] for w in watch if w["requested_name"] is not None}
-    got = {r.requested_name: r for r in ingest_q.planet_profile_lookup(spark, folder).collect()}
+    got = {r.requested_name: r for r in streams_q.planet_profile_lookup(spark, folder).collect()}
     assert set(got) == names & set(newest)
     for n, r in got.items():
         assert r.score_colonisation == _score(newest[n])
