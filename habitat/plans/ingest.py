@@ -10,7 +10,7 @@ from habitat.operators.windows import window_stats
 from habitat.schemas import PLANET_FIELDS, TOPIC_BULK
 from habitat.session import ensure_checkpoint_dir, job_dir
 from habitat.sinks.files import write_parquet
-from habitat.sources.csv import read_csv_text
+from habitat.sources.csv import read_csv_text, read_damaged_csv
 from habitat.sources.tables import read_table
 
 
@@ -99,6 +99,18 @@ def csv_file_load(spark: SparkSession, path: str) -> DataFrame:
     return ingest.csv_loadable(read_csv_text(spark, path, PLANET_FIELDS))
 
 
+def damaged_csv_load(spark: SparkSession, path: str) -> DataFrame:
+    """Every sound record of the CSV files at ``path``, and every damaged line, which is also stored apart."""
+    ensure_checkpoint_dir(spark)
+    found = read_damaged_csv(spark, path, PLANET_FIELDS).checkpoint()
+    damaged = found.where("raw_line IS NOT NULL")
+    write_parquet(damaged.select("file_name", "line_no", "raw_line"), job_dir(spark, "damaged_csv_lines", path), "overwrite")
+    sound = ingest.csv_loadable(found.where("raw_line IS NULL")).withColumns(
+        {"raw_line": F.lit(None).cast("string"), "damaged": F.lit(False)})
+    return sound.unionByName(damaged.withColumns({"loadable": F.lit(False), "damaged": F.lit(True)})).select(
+        "file_name", F.col("line_no").alias("first_line"), "damaged", *PLANET_FIELDS, "raw_line", "loadable")
+
+
 def csv_typed_read(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.csv_typed_read(_csv(spark, folder))
 

@@ -18,6 +18,7 @@ from habitat.plans import snapshot as snapshot_q
 from habitat.plans import streams as streams_q
 from habitat.schemas import ENVELOPE_SCHEMA, PLANET_FIELDS
 from habitat.session import checkpoint_dir
+from habitat.sources import csv
 from habitat.sources.messages import envelope_file_stream
 from habitat.streaming import current_planets, jobs
 
@@ -120,6 +121,26 @@ def test_csv_files_keep_lines_quotes_and_columns(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_a_missing_quote_costs_one_record(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="damaged-")
+    good = '"3","500","1.0","12.0","15.0","24.0","1","1"'
+    plain = "3,500,1.0,12.0,15.0,24.0,1,1"
+    # Made-up lines: missing quotes, doubled quotes, records of several lines, one of which holds a whole record.
+    lines = ["Name," + ",".join(MEASURES), f'"A",{good}', f'"B",{good}'[:-1], f'"C ""x""",{good}', f"D,{plain}",
+             '"two', f"inner,{plain}", f'lines",{good}', "", f'"E,{good}', f'"F",{good}', f'"open",{good}'[:-1]]
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    expected = {(2, "A", None), (3, None, lines[2]), (4, 'C "x"', None), (5, "D", None),
+                (6, f"two\ninner,{plain}\nlines", None), (9, None, ""), (10, None, lines[9]), (11, "F", None),
+                (12, None, lines[11])}
+    for chunk in (100_000, 4):  # small chunks end inside records
+        monkeypatch.setattr(csv, "CHUNK", chunk)
+        monkeypatch.setattr(csv, "LONGEST", min(chunk, 1_000))
+        got = ingest_q.damaged_csv_load(spark, folder).collect()
+        assert {(r.first_line, r.Name, r.raw_line) for r in got} == expected and len(got) == len(expected)
+        assert all(r.damaged == (r.raw_line is not None) and r.loadable != r.damaged for r in got)
+
+
 def test_live_board_after_every_batch(spark, odd_dir, records):
     arrivals = {(r.topic, r.partition, r.offset): r.batch for r in
                 spark.read.parquet(f"{odd_dir}/message_arrivals.parquet").collect()}
