@@ -14,10 +14,11 @@ QUERY_STEP = 50  # every vector whose id it divides is searched for
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages and list the records read back."""
+    """Archive all pages and list the records read back.  A gap in the new archives fails the job."""
     index = warc.archive_pages(read_table(spark, folder, "pages"))
-    return index.where("problem is null").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "path", "offset", "length")
+    gap = F.raise_error(F.concat(F.lit("unreadable record in "), "path", F.lit(": "), "problem"))
+    return index.select(
+        F.when(F.col("problem").isNull(), F.col("page_id")).otherwise(gap).alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "path", "offset", "length")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ FEW = 500_000  # revisits, of 16 bytes each, that are sent to all tasks; more ar
 PER_FILE = 20_000  # records
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+PIECE = 1 << 16  # bytes that are decompressed at a time
 EMPTY = gzip.compress(b"", mtime=0)
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -119,33 +120,60 @@ def parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return headers, block, end
 
 
+def inflate(data: bytes, at: int) -> tuple[bytes, int | None, str | None]:
+    """Contents and end of the compressed member at ``at``; of a damaged one, what comes before the damage, and why."""
+    member, parts, view, fed = zlib.decompressobj(31), [], memoryview(data), at
+    try:
+        while not member.eof and fed < len(data):
+            parts.append(member.decompress(view[fed:fed + PIECE]))
+            fed = min(fed + PIECE, len(data))
+    except zlib.error as error:
+        return b"".join(parts), None, str(error)
+    if not member.eof:
+        return b"".join(parts), None, "cut-off member"
+    return b"".join(parts), fed - len(member.unused_data), None
+
+
+def member_records(plain: bytes) -> tuple[list[tuple[dict[str, str], bytes]], str | None]:
+    """The sound records among the contents of a member, and what is wrong with the first other one."""
+    found, problem, at = [], None, 0
+    while 0 <= at < len(plain):
+        try:
+            headers, block, at = parse(plain, at)
+            found.append((headers, block))
+        except ValueError as error:
+            problem = problem or str(error)
+            at = plain.find(VERSION, at + 1)
+    return found, problem
+
+
 def salvage(data: bytes) -> Iterator[Found]:
-    """All sound records of an archive, in order, and the gaps between them."""
+    """All sound records of an archive, in order, and the gaps between them.
+
+    Records compressed together share the offset and length of their member.  If
+    only some of them are sound, the member is reported as a gap too."""
     at, lost, problem = 0, None, ""
     while at < len(data):
-        try:
-            if data.startswith(MEMBER, at):
-                member = zlib.decompressobj(31)
-                plain = member.decompress(data[at:])
-                if not member.eof:
-                    raise ValueError("cut-off member")
-                end = len(data) - len(member.unused_data)
-                if not plain:  # an empty member holds no record
-                    at = end
-                    continue
-                headers, block, _ = parse(plain, 0)
-            else:
+        if data.startswith(MEMBER, at):
+            plain, end, broken = inflate(data, at)
+            records, failed = member_records(plain)
+            failed = broken or failed
+        else:
+            try:
                 headers, block, end = parse(data, at)
-        except (ValueError, zlib.error) as error:
-            if lost is None:
-                lost, problem = at, str(error)
+                records, failed = [(headers, block)], None
+            except ValueError as error:
+                records, end, failed = [], None, str(error)
+        if end is None:
             following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if lost is not None:
+            end = following.start() if following else len(data)
+        if records and lost is not None:
             yield Found(lost, at - lost, {}, b"", problem)
             lost = None
-        yield Found(at, end - at, headers, block)
+        for headers, block in records:
+            yield Found(at, end - at, headers, block)
+        if failed and lost is None:
+            lost, problem = at, failed
         at = end
     if lost is not None:
         yield Found(lost, len(data) - lost, {}, b"", problem)
@@ -156,8 +184,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = False)
 
     Columns: path, offset, length (in the file), problem, page_id, record_type,
     url, refers_to, payload_bytes, payload_digest and, if asked for, payload.
-    Archives may be plain or compressed by record.  Each is read whole by one
-    task, so it should be cut at some hundred megabytes.
+    Archives may be plain or compressed, by record or in larger members.  Each is
+    read whole by one task, so it should be cut at some hundred megabytes.
     """
     number = re.compile(r"<urn:page:(-?\d+)>")
     names = ["path", "offset", "length", "problem", "page_id", "record_type", "url", "refers_to",
