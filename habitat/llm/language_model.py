@@ -31,6 +31,8 @@ from habitat.llm.arrow import slices
 ORDER = 5  # bytes of context
 SLICE = 32_000_000  # bytes of text whose strings are listed together
 CHUNK = 1_000_000  # bytes whose contexts are held at a time
+WORDS_CHUNK = 4_000_000  # bytes whose words are looked up at a time
+LISTED = 1_000_000  # strings that are listed before they are counted together
 STRINGS = 500_000  # distinct strings that are predicted in one task, about
 
 # Bytes that UTF-8 never uses: what stands before a text, and its end.
@@ -46,6 +48,11 @@ def held_out(key: str) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 7 == 2
 
 
+def release() -> None:
+    """Give memory that Arrow keeps for reuse back to the system: a worker waits with it for its next task."""
+    pa.default_memory_pool().release_unused()
+
+
 def plain_words(text: str | None) -> bytes:
     """The text's words in lower case with one space between them; a null text has none."""
     return b" ".join((text or "").encode().translate(PLAIN).split())
@@ -55,6 +62,7 @@ def _store(docs: DataFrame, known: Column, key: str, text: str) -> DataFrame:
     """Per document: key, whether it is known, its slice, and its words with their length, compressed."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         number, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for part in slices(batch, 2):
@@ -81,9 +89,9 @@ def _bodies(table: pa.Table | pa.RecordBatch) -> Iterator[bytes]:
         yield pa.decompress(body.as_buffer(), size, "zstd", asbytes=True) if size else b""
 
 
-def _chunks(bodies: list[bytes]) -> Iterator[slice]:
-    """Cut a list of texts so that each part has about ``CHUNK`` bytes, one text at least."""
-    part = np.cumsum([len(b) for b in bodies]) // CHUNK
+def _chunks(bodies: list[bytes], most: int) -> Iterator[slice]:
+    """Cut a list of texts so that each part has about ``most`` bytes, one text at least."""
+    part = np.cumsum([len(b) for b in bodies]) // most
     starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(bodies)])
 
@@ -92,6 +100,7 @@ def _per_slice(stored: DataFrame, name: str, kind: str, count: Callable) -> Data
     """What ``count`` lists for the texts of each slice: rows of (slice, name, n)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         rows = ((number, known, body) for batch in batches for number, known, body in zip(
             batch.column("slice").to_pylist(), batch.column("known").to_pylist(), _bodies(batch)))
         for number, group in itertools.groupby(rows, lambda r: r[0]):
@@ -101,6 +110,8 @@ def _per_slice(stored: DataFrame, name: str, kind: str, count: Callable) -> Data
                 some = keys[k:k + 100_000]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), number)), some, counts[k:k + 100_000]],
                                                  ["slice", name, "n"])
+            del keys, counts, bodies, group
+            release()
 
     return stored.mapInArrow(work, f"slice long, {name} {kind}, n long")
 
@@ -130,14 +141,16 @@ def context_strings(bodies: list[bytes]) -> np.ndarray:
 
 def count_strings(known: list[bool], bodies: list[bytes]) -> tuple[pa.Array, pa.Array]:
     """All distinct strings of the texts, with their number in known ones."""
-    found = []
-    for part in _chunks(bodies):
-        place, keys = pd.factorize(context_strings(bodies[part]))
+    keys, counts, found = np.zeros(0, np.int64), np.zeros(0), []
+    for part in _chunks(bodies, CHUNK):
+        place, own = pd.factorize(context_strings(bodies[part]))
         weights = np.repeat(known[part], [len(b) + 1 for b in bodies[part]])
-        found.append((keys, np.bincount(place, weights, len(keys))))
-    keys, counts = map(np.concatenate, zip(*found))
-    place, keys = pd.factorize(keys)
-    return pa.array(keys), pa.array(np.bincount(place, counts, len(keys)).astype(np.int64))
+        found.append((own, np.bincount(place, weights, len(own))))
+        if sum(len(own) for own, _ in found) > LISTED or part.stop == len(bodies):
+            keys, counts = map(np.concatenate, zip((keys, counts), *found))
+            place, keys = pd.factorize(keys)
+            counts, found = np.bincount(place, counts, len(keys)), []
+    return pa.array(keys), pa.array(counts.astype(np.int64))
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,23 +217,26 @@ def _predictions(strings: DataFrame) -> DataFrame:
 
 
 def _score_slice(texts: pa.Table, values: pa.Table) -> pa.Table:
-    words = values.filter(values.column("word").is_valid())
+    release()
+    words = values.select(["word", "value", "fresh"]).filter(values.column("word").is_valid())
     counts = words.column("value").to_numpy()
-    strings = values.filter(values.column("string").is_valid())
+    strings = values.select(["string", "value"]).filter(values.column("string").is_valid())
     place, logs = pd.Index(strings.column("string").to_numpy()), strings.column("value").to_numpy()
-    bodies, scores = list(_bodies(texts)), []
-    for part in _chunks(bodies):
-        own = bodies[part]
-        ends = np.cumsum([len(b) + 1 for b in own])
-        scores.append(np.add.reduceat(logs[place.get_indexer(context_strings(own))], np.append(0, ends[:-1])))
-    split = split_words(bodies)
-    n = counts[pc.index_in(split.flatten(), words.column("word")).to_numpy()]
-    first = split.offsets.to_numpy()[:-1]
+    bodies, scores, totals = list(_bodies(texts)), [], []
+    for part in _chunks(bodies, CHUNK):
+        ends = np.cumsum([len(b) + 1 for b in bodies[part]])
+        scores.append(np.add.reduceat(logs[place.get_indexer(context_strings(bodies[part]))], np.append(0, ends[:-1])))
+    for part in _chunks(bodies, WORDS_CHUNK):
+        split = split_words(bodies[part])
+        n = counts[pc.index_in(split.flatten(), words.column("word")).to_numpy()]
+        first = split.offsets.to_numpy()[:-1]
+        totals.append((split.value_lengths().to_numpy(), np.add.reduceat((n > 0).astype(np.int64), first),
+                       np.add.reduceat(np.log10(n + 1), first)))
+    n_tokens, n_known, base = map(np.concatenate, zip(*totals))
     fresh = np.zeros(len(bodies), np.int64)
     fresh[0] = np.count_nonzero(words.column("fresh").to_numpy())
-    return pa.table([texts.column("key"), texts.column("known"), split.value_lengths().cast(pa.int64()),
-                     pa.array(np.add.reduceat((n > 0).astype(np.int64), first)), pa.array(fresh),
-                     pa.array(np.add.reduceat(np.log10(n + 1), first)), pa.array(np.concatenate(scores))],
+    return pa.table([texts.column("key"), texts.column("known"), pa.array(n_tokens.astype(np.int64)), pa.array(n_known),
+                     pa.array(fresh), pa.array(base), pa.array(np.concatenate(scores))],
                     ["key", "known", "n_tokens", "n_known", "fresh", "base", "score"])
 
 
