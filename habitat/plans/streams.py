@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from habitat.operators import filters, ingest, profiles, ranking, summaries
 from habitat.plans import models
-from habitat.session import job_dir
+from habitat.schemas import TOPIC_SINGLE
+from habitat.session import ensure_checkpoint_dir, job_dir
 from habitat.sinks import runs
 from habitat.sinks.files import write_parquet
 from habitat.sources.messages import envelope_file_stream
 from habitat.sources.tables import read_table
-from habitat.streaming import arrivals, current_planets, jobs
+from habitat.streaming import arrivals, current_planets, jobs, reports
 
 
 def _classified_folder(spark: SparkSession, folder: str) -> str:
@@ -104,6 +105,22 @@ def current_planets_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals.replay_changes(records, read_table(spark, folder, "message_arrivals"), out)
 
 
+def class_totals_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier's running totals after every batch of arrived messages."""
+    envelopes = read_table(spark, folder, "planet_messages").where(F.col("topic") == TOPIC_SINGLE)
+    classified = jobs.classify_records(ingest.normalize_records(envelopes))
+    out = f"{job_dir(spark, 'class_totals_by_batch', folder)}/{uuid.uuid4().hex}"
+    return reports.replay_totals(classified, read_table(spark, folder, "message_arrivals"), out)
+
+
+def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Discovery windows that late messages had left incomplete, corrected."""
+    ensure_checkpoint_dir(spark)
+    envelopes = read_table(spark, folder, "planet_messages").where(F.col("topic") == TOPIC_SINGLE)
+    out = f"{job_dir(spark, 'late_window_corrections', folder)}/{uuid.uuid4().hex}"
+    return reports.correct_windows(ingest.decode_legacy_messages(envelopes), read_table(spark, folder, "message_arrivals"), out)
+
+
 def planet_profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles of the requested planets from the table of current planets, which first takes in new messages only."""
     root = jobs.run_current_planets(envelope_file_stream(spark, folder), job_dir(spark, "current_planets", folder))

@@ -10,13 +10,14 @@ table its own record of changes.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitat.operators import ingest
 from habitat.schemas import PLANET_FIELDS
 
-BUCKETS = 64
+BUCKETS = 32
 ORDER = ("kafka_timestamp", "offset", "partition", "topic")
 SCHEMA = ("Name string, Num_Moons int, Minerals int, Gravity double, Sunlight_Hours double, Temperature double, "
           "Rotation_Time double, Water_Presence int, Colonisable int, source string, kafka_timestamp timestamp, "
@@ -61,8 +62,8 @@ def find_planets(requests: DataFrame, root: str, name: str = "requested_name") -
     return _read(spark, root, {bucket: written[bucket] for (bucket,) in asked})
 
 
-def _merge(arrived: DataFrame, known: DataFrame, batch: int) -> DataFrame:
-    """Known planets after a batch, whose newest records stand in ``new``."""
+def _merge(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Known planets after a batch, whose newest records stand in ``new`` and whose number in ``batch``."""
     known = known.select("Name", F.struct(*COLUMNS[1:]).alias("old"))
     new, old = (F.struct(*(F.col(f"{side}.{c}") for c in ORDER)) for side in ("new", "old"))
     measures = [F.struct(*(F.col(f"{side}.{c}") for c in PLANET_FIELDS[1:])) for side in ("new", "old")]
@@ -72,7 +73,7 @@ def _merge(arrived: DataFrame, known: DataFrame, batch: int) -> DataFrame:
     return arrived.join(known, "Name", "full").select(
         "Name", *(F.when(newer, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in COLUMNS[1:-2]),
         F.when(unknown, "new").when(changed, "updated").otherwise(F.col("old.change")).alias("change"),
-        F.when(changed, F.lit(batch)).otherwise(F.col("old.changed_in")).cast("bigint").alias("changed_in"))
+        F.when(changed, F.col("batch")).otherwise(F.col("old.changed_in")).alias("changed_in"))
 
 
 def take_in(records: DataFrame, root: str, batch: int, buckets: int = BUCKETS) -> None:
@@ -87,18 +88,19 @@ def take_in(records: DataFrame, root: str, batch: int, buckets: int = BUCKETS) -
     written = written or dict.fromkeys(range(buckets))
     place = _bucket(F.col("Name"), len(written))
     arrived = ingest.latest_record_per_name(records).select(
-        "Name", F.struct(*PLANET_FIELDS[1:], "source", *ORDER).alias("new")).persist()
+        "Name", F.struct(*PLANET_FIELDS[1:], "source", *ORDER).alias("new"),
+        F.lit(batch).cast("bigint").alias("batch")).persist()
     try:
         touched = [r[0] for r in arrived.select(place).distinct().collect()]
         if touched:
             known = _read(spark, root, {b: written[b] for b in touched})
-            _merge(arrived, known, batch).withColumn("bucket", place).repartition(len(touched), "bucket").write.mode(
+            _merge(arrived, known).withColumn("bucket", place).repartition("bucket").write.mode(
                 "overwrite").partitionBy("bucket").parquet(f"{root}/data/batch={batch}")
     finally:
         arrived.unpersist()
     written |= dict.fromkeys(touched, batch)
-    spark.createDataFrame(list(written.items()), "bucket int, written bigint").coalesce(1).write.mode(
-        "overwrite").parquet(f"{root}/index/batch={batch}")
+    index = pa.table([pa.array(written.keys(), pa.int32()), pa.array(written.values(), pa.int64())], ["bucket", "written"])
+    spark.createDataFrame(index).coalesce(1).write.mode("overwrite").parquet(f"{root}/index/batch={batch}")
 
 
 def changes(spark: SparkSession, root: str) -> DataFrame:
