@@ -64,16 +64,17 @@ def find_planets(requests: DataFrame, root: str, name: str = "requested_name") -
 
 def _merge(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """Known planets after a batch, whose newest records stand in ``new`` and whose number in ``batch``."""
-    known = known.select("Name", F.struct(*COLUMNS[1:]).alias("old"))
+    known = known.select("Name", F.struct(*COLUMNS[1:-2]).alias("old"), "change", "changed_in")
     new, old = (F.struct(*(F.col(f"{side}.{c}") for c in ORDER)) for side in ("new", "old"))
     measures = [F.struct(*(F.col(f"{side}.{c}") for c in PLANET_FIELDS[1:])) for side in ("new", "old")]
     unknown = F.col("old").isNull()
     newer = unknown | (F.col("new").isNotNull() & (new > old))
     changed = newer & (unknown | ~measures[0].eqNullSafe(measures[1]))
-    return arrived.join(known, "Name", "full").select(
-        "Name", *(F.when(newer, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in COLUMNS[1:-2]),
-        F.when(unknown, "new").when(changed, "updated").otherwise(F.col("old.change")).alias("change"),
-        F.when(changed, F.col("batch")).otherwise(F.col("old.changed_in")).alias("changed_in"))
+    merged = arrived.join(known, "Name", "full").select(
+        "Name", F.when(newer, F.col("new")).otherwise(F.col("old")).alias("r"),
+        F.when(unknown, "new").when(changed, "updated").otherwise(F.col("change")).alias("change"),
+        F.when(changed, F.col("batch")).otherwise(F.col("changed_in")).alias("changed_in"))
+    return ingest.bind_columns(merged).select("Name", "r.*", "change", "changed_in")
 
 
 def take_in(records: DataFrame, root: str, batch: int, buckets: int = BUCKETS) -> None:
@@ -88,13 +89,13 @@ def take_in(records: DataFrame, root: str, batch: int, buckets: int = BUCKETS) -
     written = written or dict.fromkeys(range(buckets))
     place = _bucket(F.col("Name"), len(written))
     arrived = ingest.latest_record_per_name(records).select(
-        "Name", F.struct(*PLANET_FIELDS[1:], "source", *ORDER).alias("new"),
+        "Name", F.struct(*COLUMNS[1:-2]).alias("new"),
         F.lit(batch).cast("bigint").alias("batch")).persist()
     try:
         touched = [r[0] for r in arrived.select(place).distinct().collect()]
         if touched:
             known = _read(spark, root, {b: written[b] for b in touched})
-            _merge(arrived, known).withColumn("bucket", place).repartition("bucket").write.mode(
+            _merge(arrived, known).withColumn("bucket", place).repartition(len(touched), "bucket").write.mode(
                 "overwrite").partitionBy("bucket").parquet(f"{root}/data/batch={batch}")
     finally:
         arrived.unpersist()
