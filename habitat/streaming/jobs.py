@@ -16,7 +16,7 @@ from habitat.operators import ingest, models, scoring, summaries
 from habitat.operators.windows import WATERMARK, WINDOW, window_aggregates
 from habitat.functions.rules import FEATURE_FLAGS
 from habitat.schemas import PLANET_FIELDS, TOPIC_SINGLE
-from habitat.sinks.files import read_batches, write_batch
+from habitat.sinks.files import find_paths, merge_batches, read_batches, write_batch
 from habitat.streaming import current_planets
 
 CLASSIFIED_COLUMNS = (("topic", "partition", "offset") + PLANET_FIELDS + FEATURE_FLAGS
@@ -25,6 +25,7 @@ CLASSIFIED_COLUMNS = (("topic", "partition", "offset") + PLANET_FIELDS + FEATURE
 ALERT_COLUMNS = ("Name", "partition", "offset", "kafka_timestamp", "habitability_score",
                  "Temperature", "Gravity")
 SCORED_COLUMNS = ("topic", "partition", "offset", "Name", "Colonisable", "prediction", "probability")
+SERVICE_DATASETS = {"classified": "classified", "quarantine": "quarantine", "raw_discoveries": "raw"}  # with their folders
 WINDOW_KEY = ("window_start", "type", "statut")
 WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, type string, statut string, count bigint, "
                  "avg_masse double, avg_rayon double, avg_distance double, avg_temperature double")
@@ -195,12 +196,34 @@ def run_service(envelopes: DataFrame, out_root: str, available_now: bool = False
     finally:
         for q in queries:
             q.stop()
-    # Nothing but the key is read.
-    folders = {"classified": "classified", "quarantine": "quarantine", "raw_discoveries": "raw"}
-    counts = [read_batches(spark, f"{out}/{folder}", "topic string").agg(
-        F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("stored_rows"))
-        for name, folder in folders.items()]
-    return reduce(DataFrame.unionAll, counts)
+    return stored_rows(spark, out)
+
+
+def stored_rows(spark: SparkSession, out: str) -> DataFrame:
+    """How many rows each dataset of the service has; nothing but a key is read."""
+    return reduce(DataFrame.unionAll, [
+        read_batches(spark, f"{out}/{folder}", "topic string").agg(
+            F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("stored_rows"))
+        for name, folder in SERVICE_DATASETS.items()])
+
+
+def compact_service(spark: SparkSession, out_root: str) -> DataFrame:
+    """Merge the small files that the service has stored, while its streams and readers go on.
+
+    Only batches that the stream has committed are merged, as it may write others
+    again.  Returns each dataset's rows, the data files that the stream wrote and
+    those that a reader opens now.  Run it on a schedule, one run at a time."""
+    out = out_root.rstrip("/")
+    committed = [int(m[1]) for m in find_paths(spark, f"{out}/_checkpoints/fanout/commits/*", r"/commits/(\d+)")]
+    files = []
+    for name, folder in SERVICE_DATASETS.items():
+        path = f"{out}/{folder}"
+        if committed:
+            merge_batches(spark, path, max(committed))
+        written = len(find_paths(spark, f"{path}/batch_id=*/part-*", r"/part-"))
+        files.append((name, written, len(read_batches(spark, path, "topic string").inputFiles())))
+    counts = spark.createDataFrame(files, "dataset string, files_written bigint, files_left bigint")
+    return stored_rows(spark, out).join(counts, "dataset").select("dataset", "stored_rows", "files_written", "files_left")
 
 
 def run_current_planets(envelopes: DataFrame, out_root: str, available_now: bool = True) -> str:
