@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitat.operators import filters, history, ingest, summaries
+from habitat.operators import backlog, filters, history, ingest, similar, summaries
 from habitat.operators.windows import window_stats
 from habitat.schemas import PLANET_FIELDS, TOPIC_BULK
 from habitat.session import ensure_checkpoint_dir, job_dir
@@ -60,6 +60,24 @@ def latest_record_per_name(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.latest_record_per_name(ingest.normalize_records(_messages(spark, folder)))
 
 
+def name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest known planet name for every requested name that finds no planet."""
+    ensure_checkpoint_dir(spark)
+    return similar.suggest_names(read_table(spark, folder, "planet_watchlist"), latest_record_per_name(spark, folder))
+
+
+def similar_planets(spark: SparkSession, folder: str) -> DataFrame:
+    """The five known planets most like each candidate."""
+    ensure_checkpoint_dir(spark)
+    return similar.similar_planets(read_table(spark, folder, "candidate_planets"), latest_record_per_name(spark, folder))
+
+
+def unread_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages of each partition were still unread after every read batch."""
+    ensure_checkpoint_dir(spark)
+    return backlog.unread_messages(_messages(spark, folder), read_table(spark, folder, "message_arrivals"))
+
+
 def water_colonisable_list(spark: SparkSession, folder: str) -> DataFrame:
     return filters.water_colonisable_list(ingest.recognised_records(_messages(spark, folder)))
 

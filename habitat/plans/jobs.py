@@ -232,6 +232,36 @@ def habitability_model_training_query(spark: SparkSession, folder: str) -> DataF
                                        job_dir(spark, "habitability_model_training", folder))
 
 
+# ----------------------------------------------------------- whole analysis
+
+def full_analysis_run(messages: DataFrame, candidates: DataFrame, out_root: str, run_id: str | None = None,
+                      **grid) -> DataFrame:
+    """Store a snapshot of the messages, profile it, train the model on it and score the candidates.
+
+    All stages after the first read the stored snapshot, so messages that arrive
+    meanwhile change nothing.  A stage that fails ends the job.  Returns the rows that
+    each stage dealt with, or no row when no message was accepted.  ``grid`` holds
+    the forest sizes to try, as for the model training."""
+    spark, out = messages.sparkSession, out_root.rstrip("/")
+    counts = "stage string, row_count bigint"
+    manifest = colonisation_snapshot_run(messages, f"{out}/snapshots", run_id).first()
+    if manifest is None:
+        return spark.createDataFrame([], counts)
+    run_id = manifest["run_id"]
+    rows = runs.read_run_dataset(spark, f"{out}/snapshots", "raw_data/planets", run_id)
+    summary = planet_statistics_run(rows, f"{out}/statistics/{run_id}", tables_root=f"{out}/catalog").first()
+    habitability_model_training(rows, candidates, f"{out}/model/{run_id}", **grid)
+    trained = spark.read.parquet(f"{out}/model/{run_id}/train_test_split").count()
+    predicted = spark.read.parquet(f"{out}/model/{run_id}/predictions").where("prediction IS NOT NULL").count()
+    return spark.createDataFrame([("snapshot", manifest["nb_planetes"]), ("statistics", summary["total_planets"]),
+                                  ("model", trained), ("predictions", predicted)], counts)
+
+
+def full_analysis_run_query(spark: SparkSession, folder: str) -> DataFrame:
+    return full_analysis_run(read_table(spark, folder, "planet_messages"), read_table(spark, folder, "candidate_planets"),
+                             job_dir(spark, "full_analysis_run", folder))
+
+
 # --------------------------------------------------------- catalog tables
 
 def catalog_tables_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from habitat.operators import models as M
 from habitat.operators import summaries
 from habitat.session import job_dir
-from habitat.sinks.files import write_json
-from habitat.sources.tables import latest_complete_run_id, read_table, run_rows
+from habitat.sinks.files import find_paths, write_json, write_parquet
+from habitat.sources.tables import latest_complete_run_id, latest_two_runs, read_table, run_rows
 
 _FITTED: dict[tuple, dict[str, PipelineModel]] = {}
 
@@ -152,6 +152,54 @@ def stored_model(spark: SparkSession, folder: str) -> str:
     return target
 
 
+def _promotions(spark: SparkSession, root: str, pattern: str) -> int:
+    """The number of the last promotion under ``root`` of which ``pattern`` is there, 0 if none."""
+    return max((int(m[1]) for m in find_paths(spark, f"{root}/promotion_*{pattern}", r"/promotion_(\d+)")), default=0)
+
+
+def promoted_model(spark: SparkSession, root: str) -> PipelineModel | None:
+    """The model in use: that of the last promotion which has its report."""
+    number = _promotions(spark, root, "/report/_SUCCESS")
+    return PipelineModel.load(f"{root}/promotion_{number}/model") if number else None
+
+
+def promote_better(snapshots: DataFrame, earlier: str | None, later: str | None, root: str, **settings) -> DataFrame:
+    """Fit a forest on each of two runs and store the one that predicts the later run's test planets better.
+
+    A planet's side of the split depends on its name alone, so neither forest has seen
+    a test planet.  The chosen model is stored beside earlier ones and counts once its
+    report, which is returned, is written; until then the model before stays in use.
+    The earlier run's forest stays unless the new one is better."""
+    spark = snapshots.sparkSession
+
+    def side(run_id: str, name: str) -> DataFrame:
+        return M.training_rows(run_rows(snapshots, run_id)).where(M.split_column(F.col("Name")) == name)
+
+    fitted = {name: (run_id, M.fit("RandomForest", side(run_id, "train"), **settings))
+              for name, run_id in (("current", earlier), ("new", later))
+              if run_id is not None and not side(run_id, "train").isEmpty()}
+    schema = "model string, trained_on string, n_test bigint, auc double, selected boolean"
+    if not fitted:
+        return spark.createDataFrame([], schema)
+    test = side(later, "test").persist()
+    n_test, classes = test.agg(F.count("*"), F.count_distinct(M.LABEL)).first()
+    aucs = {name: M.metrics(M.test_predictions(model, test), name).first()["auc"] if classes == 2 else None
+            for name, (_, model) in fitted.items()}
+    test.unpersist()
+    chosen = "new" if "current" not in fitted or "new" in fitted and classes == 2 and aucs["new"] > aucs["current"] else "current"
+    target = f"{root}/promotion_{_promotions(spark, root, '') + 1}"
+    fitted[chosen][1].write().save(f"{target}/model")
+    write_parquet(spark.createDataFrame([(name, run_id, n_test, aucs[name], name == chosen)
+                                         for name, (run_id, _) in fitted.items()], schema), f"{target}/report")
+    return spark.read.schema(schema).parquet(f"{target}/report")
+
+
+def model_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """The forests of the two latest complete runs compared; the better one is stored for use."""
+    later, earlier = latest_two_runs(read_table(spark, folder, "run_manifest"))
+    return promote_better(read_table(spark, folder, "snapshot_planets"), earlier, later, job_dir(spark, "model_promotion", folder))
+
+
 def model_persistence(spark: SparkSession, folder: str) -> DataFrame:
     name, model = best_model(spark, folder)
     root = job_dir(spark, "model", folder)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from habitat.functions.rules import FEATURE_FLAGS
 from habitat.operators import clustering, filters, history, profiles, ranking, scoring, statistics, summaries
 from habitat.sinks import runs
-from habitat.sources.tables import latest_complete_run_id, latest_run_rows, read_table
+from habitat.sources.tables import latest_complete_run_id, latest_run_rows, latest_two_runs, read_table
 
 MEASURE_COLS = ("Name", "Num_Moons", "Minerals", "Gravity", "Sunlight_Hours", "Temperature",
                 "Rotation_Time")
@@ -205,7 +205,5 @@ def run_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What changed between the two latest complete runs, planet by planet."""
-    ids = read_table(spark, folder, "run_manifest").select("run_id").distinct()
-    latest = [r["run_id"] for r in ids.orderBy(ids["run_id"].desc()).limit(2).collect()]
-    later, earlier = (latest + [None, None])[:2]
+    later, earlier = latest_two_runs(read_table(spark, folder, "run_manifest"))
     return history.run_changes(read_table(spark, folder, "snapshot_planets"), earlier, later)

@@ -26,6 +26,13 @@ def latest_complete_run_id(manifest: DataFrame) -> str | None:
     return None if row is None else row["run_id"]
 
 
+def latest_two_runs(manifest: DataFrame) -> tuple[str | None, str | None]:
+    """The greatest and the second greatest complete run_id, null where there are fewer."""
+    ids = manifest.select("run_id").distinct().orderBy(F.col("run_id").desc_nulls_last()).limit(2).collect()
+    later, earlier = ([r["run_id"] for r in ids] + [None, None])[:2]
+    return later, earlier
+
+
 def run_rows(snapshots: DataFrame, run_id: str | None) -> DataFrame:
     """Rows of one stored run (none when there is no complete run)."""
     if run_id is None:
