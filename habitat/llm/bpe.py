@@ -16,6 +16,7 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from habitat.llm.arrow import map_rows, slices
 NONE = 1 << 30
 SCANNED = 64  # bytes; longer pieces keep their ranks in a heap
 CACHED = 300_000  # pieces with their ids that a task remembers
+LONGEST = 24  # characters of a piece that is remembered; text without spaces is one long piece
 
 # The split that the vocabulary was made with; white space is Unicode's property.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -49,6 +51,13 @@ def _byte_of() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+def forget_long(known: dict[str, bytes], new: Iterable[str]) -> None:
+    """Drop the long ones of ``new`` pieces, so that the number of pieces bounds the memory."""
+    for piece in new:
+        if len(piece) > LONGEST:
+            del known[piece]
+
+
 class PairRanks:
     """Merge ranks of pairs of adjacent tokens, looked up for many pairs at once."""
 
@@ -160,6 +169,7 @@ class Vocabulary:
             self.pieces[p] = self.merge_long(word)
         for text, pieces in zip(texts, split):
             known[text] = b"".join([self.pieces[p] for p in pieces])
+        forget_long(self.pieces, new)
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """All ids of each text, four little-endian bytes each."""
@@ -178,8 +188,10 @@ class Vocabulary:
             new = {c for parts in plans for p in parts for c in p}
         self.learn(list(new), self.chunks)
         known = self.chunks.__getitem__
-        return [b"".join(b"".join(map(known, p)) if k % 2 == 0 else np.array([self.special[p[0]]], "<u4").tobytes()
-                         for k, p in enumerate(parts)) for parts in plans]
+        ids = [b"".join(b"".join(map(known, p)) if k % 2 == 0 else np.array([self.special[p[0]]], "<u4").tobytes()
+                        for k, p in enumerate(parts)) for parts in plans]
+        forget_long(self.chunks, new)
+        return ids
 
     def encode(self, text: str) -> bytes:
         return self.encode_all([text])[0]

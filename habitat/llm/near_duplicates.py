@@ -30,6 +30,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5  # a pair at the threshold is missed once in some 3,000 times
 BLOCK = 256  # texts of a bucket that are compared with as many others in one task
 REMEMBERED = 300_000  # hashed words that a task keeps
+LONGEST = 24  # characters of a word that is kept; text without spaces is one long word
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,7 +52,9 @@ class Words(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word.encode())
+        value = xxhash.xxh3_64_intdigest(word.encode())
+        if len(word) <= LONGEST:
+            self[word] = value
         return value
 
 

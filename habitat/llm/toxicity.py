@@ -29,6 +29,7 @@ BLOCK = 128  # words whose transitions are multiplied side by side
 SURPRISE = 14.0  # log likelihood ratio from which a feature tells toxic documents
 TELLING_RATIO = 15  # times as common as in clean documents
 REMEMBERED = 300_000  # words with their scores that a task keeps
+LONGEST = 24  # characters of a word that is kept; text without spaces is one long word
 SIGNS = string.punctuation + "«»„“”‘’–—…¡¿"
 BEGINNINGS = (3, 4, 5, 7)  # characters
 
@@ -198,7 +199,9 @@ class Tagger(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         weight = self.field.weights.get
-        score = self[word] = self.field.bias + sum([weight(f, 0.0) for f in features(word)])
+        score = self.field.bias + sum([weight(f, 0.0) for f in features(word)])
+        if len(word) <= LONGEST:
+            self[word] = score
         return score
 
     def tag(self, texts: list[str]) -> list[tuple[float, list[tuple[int, int]]]]:
