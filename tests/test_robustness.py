@@ -108,6 +108,16 @@ def test_a_popular_name_is_spread_over_tasks(spark):
             spark.conf.set(k, v)
 
 
+def test_requests_are_not_sent_whole_to_every_executor(spark, tmp_path):
+    spark.createDataFrame([("Hot", 1, n, 1.0, 3.0, 4.0, 5.0, 1, 0) for n in range(250)], PLANET_SCHEMA).write.parquet(f"{tmp_path}/rows")
+    spark.createDataFrame([(n, "Hot" if n % 2 else None) for n in range(500)], "watch_id long, requested_name string").write.parquet(
+        f"{tmp_path}/asked")
+    found = filters.lookup_by_name(spark.read.parquet(f"{tmp_path}/rows"), spark.read.parquet(f"{tmp_path}/asked"))
+    pairs = {(r.watch_id, r.Minerals) for r in found.collect()}
+    assert found.count() == len(pairs) == 250 * 250 and {r.matches for r in found.select("matches").distinct().collect()} == {250}
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+
+
 def test_a_measure_without_values_keeps_its_row(spark):
     rows = spark.createDataFrame([(1.0, None, 1), (2.0, None, 0)], "a double, b double, habitable long")
     got = {r["column"]: r["count"] for r in statistics.quartile_summary(rows, ["a", "b"]).collect()}
