@@ -13,7 +13,8 @@ from habitat.functions.text import strip_unicode
 from habitat.schemas import RAW_FEATURES
 
 MOST_EDITS = 2
-KNOWN_BLOCK, ASKED_BLOCK = 20_000, 2_000  # planets compared with each other in one task
+KNOWN_BLOCK, ASKED_BLOCK = 4_000, 4_000  # planets compared with each other in one task, about
+SAMPLE = 100_000  # known planets by which the cells are cut
 
 
 def _fold_case(names: pd.Series) -> pd.Series:
@@ -65,28 +66,75 @@ def suggest_names(requested: DataFrame, known: DataFrame) -> DataFrame:
         "requested_name", F.col("best.Name").alias("suggestion"), F.col("best.distance").alias("distance"))
 
 
-def _nearest(asked: pd.DataFrame, known: pd.DataFrame, places: int) -> Iterator[pd.DataFrame]:
-    """The nearest known planets of one block for every planet of another."""
+def _cuts(points: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """Halve the points again and again: the measure and value at which each node of a binary tree is cut.
+
+    Node i leads to 2i + 1, or to 2i + 2 where the measure is greater than the value."""
+    measure, value = np.zeros(2**levels - 1, int), np.full(2**levels - 1, np.inf)
+    waiting = [(0, points)]
+    while waiting:
+        node, own = waiting.pop()
+        if node >= len(measure) or len(own) < 2 or not np.ptp(own, axis=0).any():
+            continue
+        # The bulk's spread counts, not that of a few planets far off.
+        low, high = np.quantile(own, [0.1, 0.9], axis=0)
+        column = int(np.argmax(high - low if (high > low).any() else np.ptp(own, axis=0)))
+        values = own[:, column]
+        middle = np.sort(values)[(len(values) - 1) // 2]
+        measure[node], value[node] = column, middle if middle < values.max() else values[values < middle].max()
+        beyond = values > value[node]
+        waiting += [(2 * node + 1, own[~beyond]), (2 * node + 2, own[beyond])]
+    return measure, value
+
+
+def _cell(points: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The leaf of the tree of cuts in which each point lies, from 0."""
+    measure, value = cuts
+    node, rows = np.zeros(len(points), int), np.arange(len(points))
+    for _ in range(len(measure).bit_length()):
+        node = 2 * node + 1 + (points[rows, measure[node]] > value[node])
+    return node - len(measure)
+
+
+def _nearest(asked: pd.DataFrame, known: pd.DataFrame, columns: list[str], places: int) -> pd.DataFrame:
+    """The nearest known planets of one cell, within its ``reach``, for every planet asked about."""
     known = known.sort_values("Name", key=lambda names: names.str.encode("utf-8"), ignore_index=True)
-    points = np.array(known["point"].tolist()).reshape(len(known), -1)
-    names = known["Name"].to_numpy()
-    for number, name, point in zip(asked["asked"], asked["Name"], asked["point"]):
-        distance = np.sqrt(((points - point) ** 2).sum(axis=1))
-        distance[names == name] = np.inf
-        k = min(places, len(distance))
-        limit = np.partition(distance, k - 1)[k - 1]
-        at = np.flatnonzero((distance <= limit) & np.isfinite(distance))
-        at = at[np.argsort(distance[at], kind="stable")][:places]
-        yield pd.DataFrame({"asked": number, "Name": names[at], "Colonisable": known["Colonisable"].to_numpy()[at],
-                            "distance": distance[at]})
+    points, names = np.ascontiguousarray(known[columns].to_numpy().T), known["Name"].to_numpy()
+    found, distances = [np.zeros(0, int)], [np.zeros(0)]
+    for name, reach, point in zip(asked["Name"], asked["reach"], asked[columns].to_numpy()):
+        distance = np.sqrt(((points - point[:, None]) ** 2).sum(axis=0))
+        at = np.flatnonzero((distance <= reach) & np.isfinite(distance))
+        if len(at) > places + 1:  # one may be the namesake
+            at = at[distance[at] <= np.partition(distance[at], places)[places]]
+        at = at[names[at] != name]
+        found.append(at[np.argsort(distance[at], kind="stable")][:places])
+        distances.append(distance[found[-1]])
+    at = np.concatenate(found)
+    return pd.DataFrame({"asked": np.repeat(asked["asked"].to_numpy(), [len(f) for f in found[1:]]), "Name": names[at],
+                         "Colonisable": known["Colonisable"].to_numpy()[at], "distance": np.concatenate(distances)})
+
+
+def _search(asked: DataFrame, known: DataFrame, columns: list[str], places: int) -> DataFrame:
+    """Compare planets with the known ones of their ``cell``, a block of them in each task."""
+    asked = asked.checkpoint()
+    blocks = F.broadcast(asked.groupBy("cell").agg(F.ceil(F.count("*") / ASKED_BLOCK).alias("blocks")))
+    left = asked.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("asked"), "blocks")).drop("blocks")
+    right = known.join(blocks, "cell").withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).drop("blocks")
+    return left.groupBy("cell", "block").cogroup(right.groupBy("cell", "block")).applyInPandas(
+        lambda some, others: _nearest(some, others, columns, places),
+        "asked bigint, Name string, Colonisable int, distance double")
 
 
 def similar_planets(candidates: DataFrame, known: DataFrame, places: int = 5) -> DataFrame:
     """The known planets nearest to each candidate, each measure in standard deviations of the known ones.
 
-    Rows without all measures take no part, nor does a planet of the candidate's own
-    name.  Blocks of candidates meet blocks of known planets, and only each pair of
-    blocks' nearest ones go on.  Repeated candidates are compared once."""
+    ``known`` has one row per Name.  Rows without all measures take no part, nor does
+    a planet of the candidate's own name.  Repeated candidates are compared once.
+
+    Known planets are filed in cells of similar measures, cut by a sample of at most
+    about ``SAMPLE`` of them.  A candidate is compared with its own cell, and then with
+    every other cell that has a corner nearer than the places found, so none is missed."""
     def measured(rows: DataFrame) -> DataFrame:
         return rows.where(" AND ".join(f"abs({c}) < double('Infinity')" for c in RAW_FEATURES))
 
@@ -94,27 +142,41 @@ def similar_planets(candidates: DataFrame, known: DataFrame, places: int = 5) ->
     asked = measured(candidates).groupBy("candidate_id", "Name", *RAW_FEATURES).agg(F.count("*").alias("copies")).withColumn(
         "asked", F.xxhash64("candidate_id", "Name", *RAW_FEATURES)).checkpoint()
     spread = known.agg(F.count("*").alias("n"), *[F.stddev_samp(c).alias(c) for c in RAW_FEATURES]).first()
-    used = [c for c in RAW_FEATURES if spread[c] and np.isfinite(spread[c])]
-    point = F.array(*[F.col(c) / F.lit(spread[c]) for c in used]).cast("array<double>").alias("point")
-    n_known, n_asked = 1 + spread["n"] // KNOWN_BLOCK, 1 + asked.count() // ASKED_BLOCK
-
-    def block(key: str, n: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(n)).alias(f"{key}_block")
-
-    def every(name: str, n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))).alias(name)
-
-    left = asked.select("asked", "Name", point, block("asked", n_asked), every("Name_block", n_known))
-    right = known.select("Name", "Colonisable", point, block("Name", n_known), every("asked_block", n_asked))
-    keys = ["asked_block", "Name_block"]
-
-    def compare(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = list(_nearest(some, others, places)) if len(some) and len(others) else []
-        return pd.concat(found) if found else pd.DataFrame(columns=["asked", "Name", "Colonisable", "distance"])
+    scaled = [F.col(c) / F.lit(spread[c]) for c in RAW_FEATURES if spread[c] and np.isfinite(spread[c])] or [F.lit(0.0)]
+    columns = [f"m{i}" for i in range(len(scaled))]
+    point = [c.cast("double").alias(m) for c, m in zip(scaled, columns)]
+
+    sample = known.where(F.pmod(F.xxhash64("Name"), F.lit(spread["n"] // SAMPLE + 1)) == 0).select(*point).toPandas()
+    cuts = _cuts(sample.to_numpy(float), (spread["n"] // KNOWN_BLOCK).bit_length())
+
+    @F.pandas_udf("bigint")
+    def cell(*measures: pd.Series) -> pd.Series:
+        return pd.Series(_cell(np.column_stack(measures), cuts))
+
+    # Of planets with equal measures only the first names can take a place.
+    alike = Window.partitionBy(*columns).orderBy("Name")
+    filed = known.select("Name", "Colonisable", *point).withColumn("nth", F.row_number().over(alike)).where(
+        F.col("nth") <= places + 1).drop("nth").withColumn("cell", cell(*columns)).checkpoint()
+    boxes = filed.groupBy("cell").agg(*[F.min(m) for m in columns], *[F.max(m) for m in columns]).toPandas().to_numpy(float)
+    low, high = boxes[:, 1:len(columns) + 1], boxes[:, len(columns) + 1:]
+
+    def other_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                part = batch[start:start + 500]
+                at = part[columns].to_numpy()[:, None]
+                gap = np.sqrt((np.maximum(np.maximum(low - at, at - high), 0) ** 2).sum(axis=2))
+                near = gap <= part["reach"].to_numpy()[:, None] * (1 + 1e-9)
+                row, box = np.nonzero(near & (boxes[:, 0] != part["cell"].to_numpy()[:, None]))
+                yield part.iloc[row].assign(cell=boxes[box, 0].astype(int))
+
+    own = asked.select("asked", "Name", *point).withColumns({"cell": cell(*columns), "reach": F.lit(float("inf"))})
+    near = _search(own, filed, columns, places).checkpoint()
+    reach = near.groupBy("asked").agg(F.when(F.count("*") == places, F.max("distance")).alias("found"))
+    wider = own.join(reach, "asked", "left").withColumn("reach", F.coalesce("found", "reach")).drop("found")
+    far = _search(wider.mapInPandas(other_cells, wider.schema), filed, columns, places)
 
-    near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
-        compare, "asked bigint, Name string, Colonisable int, distance double")
     order = Window.partitionBy("asked").orderBy("distance", "Name")
-    best = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+    best = near.union(far).withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
     repeated = asked.select("asked", "candidate_id", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return repeated.join(best, "asked").select("candidate_id", "place", "Name", "Colonisable", "distance")

@@ -87,6 +87,29 @@ def test_similar_planets_on_odd_tables(spark, odd_dir, latest, blocks, monkeypat
     assert expected and rows == sorted(expected, key=lambda e: (e[0], e[1]))
 
 
+def test_candidates_are_compared_with_near_cells_only(spark, monkeypatch):
+    """Of 4,000 planets on a line each candidate needs few; 30 with equal measures are told apart by name."""
+    compared, fields = spark.sparkContext.accumulator(0), "Name string, " + ", ".join(f"{c} double" for c in RAW_FEATURES)
+    nearest = similar._nearest
+
+    def counted(asked, known, *rest):
+        compared.add(len(asked) * len(known))
+        return nearest(asked, known, *rest)
+
+    monkeypatch.setattr(similar, "KNOWN_BLOCK", 100)
+    monkeypatch.setattr(similar, "_nearest", counted)
+    at = {f"p{n:04}": float(max(n, 30)) for n in range(4_000)}
+    planet = lambda name, x: (name, x, *[1.0] * (len(RAW_FEATURES) - 1))
+    known = spark.createDataFrame([planet(*p) for p in at.items()], fields).selectExpr("*", "1 AS Colonisable")
+    asked = {0: ("p0002", 29.0), 1: ("p2000", 2000.2), 2: ("new", 9e9), **{n: ("new", n * 7 + 0.3) for n in range(3, 500)}}
+    rows = similar.similar_planets(spark.createDataFrame([(n, *planet(*a)) for n, a in asked.items()], "candidate_id long, " + fields),
+                                   known).collect()
+    expected = {(n, i): name for n, (own, x) in asked.items() for i, name in enumerate(
+        sorted((k for k in at if k != own), key=lambda k: (abs(at[k] - x), k))[:5], 1)}
+    assert {(r.candidate_id, r.place): r.Name for r in rows} == expected and len(rows) == len(expected)
+    assert 0 < compared.value < len(asked) * len(at) / 10
+
+
 def test_empty_tables(spark):
     names = spark.createDataFrame([], "requested_name string"), spark.createDataFrame([], "Name string")
     assert similar.suggest_names(*names).collect() == []
