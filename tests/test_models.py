@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from habitat.operators import clustering
+from habitat.operators import models as M
 from habitat.plans import models, snapshot
 from habitat.sources.tables import latest_run_rows
 
@@ -53,6 +54,16 @@ def test_reloaded_model_predicts_identically(spark, small_dir):
         assert r.probability == r.reloaded_probability
 
 
+def test_training_rows_of_one_file_are_dealt_to_all_cores(spark, monkeypatch):
+    rows = spark.range(0, 4_000, 1, 1)
+    assert M.spread(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 100)
+    dealt = M.spread(rows)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(r["count"] for r in sizes) < 1_500
+    assert sorted(r.id for r in dealt.collect()) == list(range(4_000))
+
+
 def test_kmeans_assigns_nearest_centre(spark, small_dir):
     sel = clustering.select_k(latest_run_rows(spark, small_dir))
     scores = sel.scores.collect()
