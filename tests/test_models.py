@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from habitat.operators import clustering
@@ -64,6 +67,24 @@ def test_training_rows_of_one_file_are_dealt_to_all_cores(spark, monkeypatch):
     assert sorted(r.id for r in dealt.collect()) == list(range(4_000))
 
 
+def test_forest_depths_are_scored_as_if_fitted_alone(spark, small_dir, monkeypatch):
+    rows = M.training_rows(latest_run_rows(spark, small_dir)).repartition(2, "Name").cache()
+    fits, fit = [], RandomForestClassifier._fit
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestClassifier, "_fit",
+                      lambda self, data: fits.append((self.getNumTrees(), self.getMaxDepth())) or fit(self, data))
+        fitted, points = M.cross_validate(rows, trees=(2, 4), depths=(2, 5))
+    best = max(points, key=lambda p: p[2])[:2]
+    assert sorted(fits[:-1]) == 3 * [(2, 5)] + 3 * [(4, 5)] and fits[-1] == best
+    assert len(fitted.bestModel.stages[-1].trees) == best[0]
+    forest = M._classifier("RandomForest")
+    grid = ParamGridBuilder().addGrid(forest.numTrees, [2, 4]).addGrid(forest.maxDepth, [2, 5]).build()
+    alone = CrossValidator(estimator=M.model_stages(forest), numFolds=3, seed=M.SEED, estimatorParamMaps=grid,
+                           evaluator=BinaryClassificationEvaluator(), parallelism=4).fit(M.labelled(rows))
+    expected = {(p[forest.numTrees], p[forest.maxDepth]): auc for p, auc in zip(grid, alone.avgMetrics)}
+    assert {p[:2]: p[2] for p in points} == pytest.approx(expected, abs=1e-9)
+
+
 def test_kmeans_assigns_nearest_centre(spark, small_dir):
     sel = clustering.select_k(latest_run_rows(spark, small_dir))
     scores = sel.scores.collect()
